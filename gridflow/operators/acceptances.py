@@ -230,3 +230,42 @@ def acceptance_knots(truncated: DataFrame) -> DataFrame:
     return allk.groupBy("unit_id", "acceptance_number", "ts").agg(
         F.min_by(F.struct("level", "kind"), "rank").alias("k")
     ).select("unit_id", "acceptance_number", "ts", "k.level", "k.kind")
+
+
+# Reference SQL (DuckDB) for the acceptance queries, from their definitions.
+DEDUPE_ACCEPTANCES_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY unit_id, acceptance_number, acceptance_time, from_time, to_time, from_level, to_level
+    ORDER BY ingest_seq) AS rn
+  FROM acceptances)
+WHERE rn = 1
+"""
+
+ACCEPTED_MINUTE_LEVEL_SQL = """
+WITH d AS (
+  SELECT unit_id, acceptance_number, acceptance_time, from_time, to_time, from_level, to_level,
+         min(ingest_seq) AS ingest_seq
+  FROM acceptances GROUP BY ALL
+), v AS (
+  SELECT *, date_diff('minute', from_time, to_time) AS n FROM d WHERE to_time >= from_time
+), e AS (
+  SELECT *, unnest(range(0, n + 1)) AS i FROM v
+), x AS (
+  SELECT unit_id, from_time + i * INTERVAL 1 MINUTE AS ts, acceptance_number,
+         CASE WHEN n = 0 THEN to_level ELSE from_level + (to_level - from_level) * i / n END AS level,
+         row_number() OVER (
+           PARTITION BY unit_id, from_time + i * INTERVAL 1 MINUTE
+           ORDER BY acceptance_number DESC, from_time ASC, ingest_seq ASC) AS rn
+  FROM e
+)
+SELECT unit_id, ts, acceptance_number, level FROM x WHERE rn = 1
+"""
+
+PURGE_DUPLICATE_ACCEPTANCES_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY unit_id, acceptance_number, from_time, settlement_period ORDER BY ingest_seq) AS rn
+  FROM acceptances)
+WHERE rn = 1
+"""

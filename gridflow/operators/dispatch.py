@@ -131,14 +131,14 @@ def with_next_row(frame: DataFrame) -> DataFrame:
     halo = first.withColumn("next_first", F.lead("first").over(by_day)).select(
         "unit_id", "day", "next_first"
     )
-    f = f.join(halo, ["unit_id", "day"], "left")
-    last = F.col("nx_ts").isNull()
+    f = f.join(halo, ["unit_id", "day"], "left").withColumn("_last", F.col("nx_ts").isNull())
+    last = F.col("_last")
     f = f.withColumn("nx_ts", F.when(last, F.col("next_first.ts")).otherwise(F.col("nx_ts")))
     for c in CARRIED:
         f = f.withColumn(
             "nx_" + c, F.when(last, F.col("next_first." + c)).otherwise(F.col("nx_" + c))
         )
-    return f.drop("next_first")
+    return f.drop("next_first", "_last")
 
 
 def _roll_down(vols, prices, sentinels, sign):
@@ -286,3 +286,52 @@ def band_conservation(profile: DataFrame, tolerance: float = 1e-6) -> DataFrame:
         out += [f"{side}_volume", f"{side}_band_sum", f"{side}_gap"]
     bad = (F.abs("bid_gap") > tolerance) | (F.abs("offer_gap") > tolerance)
     return p.filter(bad).select("unit_id", "ts", *out)
+
+
+def _dispatch_volumes_sql() -> str:
+    from gridflow.operators.acceptances import ACCEPTED_MINUTE_LEVEL_SQL
+    from gridflow.operators.ladder import PRICE_LADDER_SQL
+    from gridflow.operators.segments import MINUTE_PLAN_SQL
+
+    return f"""
+WITH mp AS ({MINUTE_PLAN_SQL}),
+am AS ({ACCEPTED_MINUTE_LEVEL_SQL}),
+lad AS ({PRICE_LADDER_SQL}),
+keys AS (SELECT unit_id, ts FROM mp UNION SELECT unit_id, ts FROM am),
+f AS (
+  SELECT k.unit_id, k.ts, mp.fpn AS F,
+         CASE WHEN am.level > mp.mel THEN mp.mel ELSE am.level END AS B,
+         lad.bid_price_1 AS bp1
+  FROM keys k
+  LEFT JOIN mp ON mp.unit_id = k.unit_id AND mp.ts = k.ts
+  LEFT JOIN am ON am.unit_id = k.unit_id AND am.ts = k.ts
+  LEFT JOIN lad ON lad.unit_id = k.unit_id AND lad.ts = time_bucket(INTERVAL 30 MINUTE, k.ts)
+), g AS (
+  SELECT *, lead(ts) OVER w AS nts, lead(B) OVER w AS nB, lead(F) OVER w AS nF
+  FROM f WINDOW w AS (PARTITION BY unit_id ORDER BY ts)
+), h AS (
+  SELECT *, date_diff('minute', ts, nts) / 60.0 AS hrs FROM g
+), v AS (
+  SELECT *, (B + nB) / 2 * hrs AS BV, (F + coalesce(nF, F)) / 2 * hrs AS FV,
+         coalesce(B > F, false) OR coalesce(nB > nF, false) AS up,
+         coalesce(B < F, false) OR coalesce(nB < nF, false) AS down
+  FROM h
+), x AS (
+  SELECT unit_id, time_bucket(INTERVAL 30 MINUTE, ts) AS ts, FV,
+    CASE WHEN up AND BV IS NOT NULL THEN greatest(BV - FV, 0) END AS offer,
+    CASE WHEN bp1 IN (-999, -9999) THEN 0
+         WHEN down AND BV IS NOT NULL THEN least(BV - FV, 0) END AS bid,
+    CASE WHEN BV IS NULL AND FV > 0 THEN FV
+         WHEN BV IS NULL AND (up OR down) THEN NULL
+         WHEN up THEN FV WHEN down THEN BV ELSE FV END AS co
+  FROM v
+)
+SELECT unit_id, ts, coalesce(sum(FV), 0) AS fpn_volume, coalesce(sum(co), 0) AS co_volume,
+       nullif(sum(bid), 0) AS bid_volume, nullif(sum(offer), 0) AS offer_volume
+FROM x GROUP BY unit_id, ts
+"""
+
+
+# Reference SQL (DuckDB) for the half-hourly dispatch volumes, built from the
+# minute plan, accepted minute level and ladder definitions.
+DISPATCH_VOLUMES_SQL = _dispatch_volumes_sql()

@@ -87,3 +87,34 @@ def select_bid_offers(pairs: DataFrame, units, start, end=None) -> DataFrame:
     if end is not None:
         cond = cond & (F.col("from_time") <= ntz_lit(end))
     return pairs.filter(cond)
+
+
+def _ladder_select_list(depth: int = BAND_DEPTH) -> str:
+    parts = []
+    for side, sign, price in (("offer", "o", "offer_price"), ("bid", "b", "bid_price")):
+        for k in range(1, depth + 1):
+            parts.append(f"max(CASE WHEN side = '{sign}' AND band = {k} THEN from_level END) AS {side}_width_{k}")
+        for k in range(1, depth + 1):
+            parts.append(f"max(CASE WHEN side = '{sign}' AND band = {k} THEN {price} END) AS {side}_price_{k}")
+    return ",\n  ".join(parts)
+
+
+# Reference SQL (DuckDB) for the price ladder, from its definition.
+PRICE_LADDER_SQL = f"""
+WITH l AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY unit_id, from_time, pair_number ORDER BY ingested_at DESC, ingest_seq DESC) AS rn
+    FROM bid_offer_pairs)
+  WHERE rn = 1 AND pair_number <> 0
+), r AS (
+  SELECT *, CASE WHEN pair_number > 0 THEN 'o' ELSE 'b' END AS side,
+         row_number() OVER (PARTITION BY unit_id, from_time, pair_number > 0
+                            ORDER BY abs(pair_number)) AS band
+  FROM l
+)
+SELECT unit_id, from_time AS ts, max(settlement_period) AS settlement_period,
+  {_ladder_select_list()}
+FROM r WHERE band <= {BAND_DEPTH}
+GROUP BY unit_id, from_time
+"""

@@ -203,3 +203,57 @@ def select_levels(levels: DataFrame, units, start, end=None) -> DataFrame:
         cond = cond & (F.col("from_time") <= ntz_lit(end))
     return levels.filter(cond)
 
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for
+# the two plan queries, written directly from their definitions; tests
+# compare the Spark results with it.
+MINUTE_PLAN_SQL = """
+WITH seg AS (
+  SELECT record_type, unit_id, from_time, to_time, ingested_at, ingest_seq,
+         CASE WHEN isnan(from_level) THEN NULL ELSE from_level END AS fl,
+         CASE WHEN isnan(to_level) THEN NULL ELSE to_level END AS tl0
+  FROM level_segments WHERE record_type IN ('PN', 'MEL')
+), v AS (
+  SELECT *, coalesce(tl0, fl) AS tl, date_diff('minute', from_time, to_time) AS n
+  FROM seg WHERE fl IS NOT NULL AND to_time >= from_time
+), e AS (
+  SELECT *, unnest(range(0, n + 1)) AS i FROM v
+), m AS (
+  SELECT unit_id, record_type, from_time + i * INTERVAL 1 MINUTE AS ts,
+         CASE WHEN n = 0 THEN tl ELSE fl + (tl - fl) * i / n END AS level,
+         row_number() OVER (
+           PARTITION BY unit_id, record_type, from_time + i * INTERVAL 1 MINUTE
+           ORDER BY from_time DESC, ingested_at DESC, ingest_seq DESC) AS rn
+  FROM e
+)
+SELECT p.unit_id, p.ts, p.level AS pn, l.level AS mel,
+       CASE WHEN p.level > l.level THEN l.level ELSE p.level END AS fpn
+FROM m p
+LEFT JOIN m l ON l.unit_id = p.unit_id AND l.ts = p.ts AND l.record_type = 'MEL' AND l.rn = 1
+WHERE p.record_type = 'PN' AND p.rn = 1
+"""
+
+HALF_HOUR_PLAN_SQL = """
+WITH d AS (
+  SELECT DISTINCT record_type, unit_id, settlement_period, from_time, from_level, to_time, to_level
+  FROM level_segments WHERE record_type IN ('PN', 'MEL')
+), c AS (
+  SELECT *, CASE WHEN isnan(from_level) THEN NULL ELSE from_level END AS fl,
+            CASE WHEN isnan(to_level) THEN NULL ELSE to_level END AS tl0
+  FROM d
+), v AS (
+  SELECT record_type, unit_id, from_time, fl, coalesce(tl0, fl) AS tl,
+         date_diff('minute', from_time, to_time) AS n
+  FROM c WHERE fl IS NOT NULL AND to_time >= from_time
+), h AS (
+  SELECT unit_id, time_bucket(INTERVAL 30 MINUTE, from_time) AS ts,
+         count(CASE WHEN record_type = 'PN' THEN 1 END) AS n_pn,
+         sum(CASE WHEN record_type = 'PN' THEN (fl + tl) / 2 * n END) AS pn_total,
+         sum(CASE WHEN record_type = 'MEL' THEN (fl + tl) / 2 * n END) AS mel_total
+  FROM v GROUP BY 1, 2
+)
+SELECT unit_id, ts, pn_total / 30 AS fpn_unadjusted, mel_total / 30 AS mel,
+       CASE WHEN pn_total / 30 > mel_total / 30 THEN mel_total / 30 ELSE pn_total / 30 END AS fpn
+FROM h WHERE n_pn > 0
+"""
