@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,12 +30,19 @@ def work_dir(spark: SparkSession) -> str:
     """Shared folder for tables a job stages or writes for itself.
 
     It is the cluster's ``spark.checkpoint.dir``, which every executor can
-    reach.  Jobs never fall back to a machine-local folder: if the setting is
-    missing the job fails with a clear message instead.
+    reach.  On a cluster a job never falls back to a machine-local folder:
+    if the setting is missing the job fails with a clear message.  Only a
+    ``local[...]`` session, where driver and executors share one machine,
+    gets a private temporary folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no cluster to share with: a private
+        # temporary folder of this process is the shared folder.
+        path = tempfile.mkdtemp(prefix="gridflow-")
+        spark.conf.set("spark.checkpoint.dir", path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "

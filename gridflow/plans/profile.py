@@ -76,8 +76,10 @@ def balancing_profile(
     units=None,
     start=None,
     end=None,
+    fleet: DataFrame | None = None,
 ) -> DataFrame:
-    """The full half-hourly profile of every unit (or the listed ones).
+    """The full half-hourly profile of every unit (or of the listed ``units``
+    or ``fleet`` DataFrame of unit ids).
 
     Half-hours with a plan or any accepted minute appear; the plan columns
     come from the time-weighted half-hourly plan, the rest from the minute
@@ -86,6 +88,11 @@ def balancing_profile(
     and the result is trimmed to ``[start, end)``, so edge half-hours see
     their neighbours.
     """
+    if fleet is not None:
+        # A fleet is one row per unit; the semi-join keeps only its units.
+        levels = levels.join(fleet, "unit_id", "left_semi")
+        acceptances = acceptances.join(fleet, "unit_id", "left_semi")
+        pairs = pairs.join(fleet, "unit_id", "left_semi")
     if units is not None:
         levels = levels.filter(F.col("unit_id").isin(list(units)))
         acceptances = acceptances.filter(F.col("unit_id").isin(list(units)))

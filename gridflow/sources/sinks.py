@@ -29,6 +29,11 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_path(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
 def _remove_own(spark: SparkSession, path: str) -> None:
     """Remove a staging folder this module created in the same run."""
     fs, p = _fs_path(spark, path)
