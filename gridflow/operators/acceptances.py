@@ -65,35 +65,39 @@ def acceptance_pieces(acc: DataFrame) -> DataFrame:
 
 
 def acceptance_minutes(pieces: DataFrame) -> DataFrame:
-    """Minute rows of acceptance pieces, tagged ``record_type = 'ACC'``."""
-    return explode_minutes(pieces).select(
+    """Minute rows of acceptance pieces, tagged ``record_type = 'ACC'``.
+
+    ``prio`` orders the pieces of a unit-day for the minute winner: across
+    acceptances the highest number wins, so an older acceptance resumes when
+    a newer one ends; within one acceptance the segment that started
+    earliest wins, then the lowest ingest sequence.
+    """
+    w = Window.partitionBy("unit_id", "day").orderBy(
+        "acceptance_number", F.col("from_time").desc(), F.col("ingest_seq").desc()
+    )
+    ranked = pieces.withColumn("prio", F.row_number().over(w))
+    return explode_minutes(ranked).select(
         "unit_id", "day", "ts", F.lit("ACC").alias("record_type"), "level",
-        "acceptance_number", "i", "ingest_seq",
+        "acceptance_number", "prio",
     )
 
 
-def accepted_winner_agg():
-    """Aggregate that picks the accepted level of a minute.
-
-    Across acceptances the highest number with a level that minute wins, so
-    an older acceptance resumes when a newer one ends.  Within one
-    acceptance the segment that started earliest (largest offset ``i``)
-    wins, then the lowest ingest sequence.
-    """
-    order = F.when(
-        F.col("record_type") == "ACC",
-        F.struct("acceptance_number", "i", (-F.col("ingest_seq")).alias("neg_seq")),
-    )
-    return F.max_by(F.struct("acceptance_number", "level"), order).alias("acc")
+def accepted_winner_aggs():
+    """Aggregates that pick the accepted level and acceptance of a minute."""
+    order = F.when(F.col("record_type") == "ACC", F.col("prio"))
+    return [
+        F.max_by("level", order).alias("acc_level"),
+        F.max_by("acceptance_number", order).alias("acc_number"),
+    ]
 
 
 def accepted_minute_level(minutes: DataFrame) -> DataFrame:
     """Instructed MW per unit and minute (no cap), from acceptance minutes."""
-    m = minutes.groupBy("unit_id", "day", "ts").agg(accepted_winner_agg())
+    m = minutes.groupBy("unit_id", "day", "ts").agg(*accepted_winner_aggs())
     return m.select(
         "unit_id", "day", "ts",
-        F.col("acc.acceptance_number").alias("acceptance_number"),
-        F.col("acc.level").alias("level"),
+        F.col("acc_number").alias("acceptance_number"),
+        F.col("acc_level").alias("level"),
     )
 
 

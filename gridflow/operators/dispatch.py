@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from gridflow.config import BAND_DEPTH, BID_SENTINELS, OFFER_SENTINELS
 from gridflow.functions.numbers import gt, lt, zero_to_null
 from gridflow.functions.time import half_hour_floor, minutes_between
-from gridflow.operators.acceptances import accepted_winner_agg, acceptance_minutes
+from gridflow.operators.acceptances import accepted_winner_aggs, acceptance_minutes
 from gridflow.operators.ladder import band_columns
 from gridflow.operators.segments import cap_plan, level_minutes, level_winner_aggs
 
@@ -42,41 +42,74 @@ def minute_frame(level_pieces: DataFrame, acc_pieces: DataFrame, ladder: DataFra
     """One row per unit and minute with a plan value or an accepted level.
 
     Inputs: co-located level pieces, acceptance pieces and the price ladder.
-    Plan, limit, accepted level and the ladder row are gathered by one
-    aggregation; the ladder row sits on the minute that starts its
-    half-hour and is carried across the half-hour by a running window.
+    Plan, limit and accepted level come from one hash aggregation of the
+    minute rows.  Ladder rows are then interleaved with the minutes (each
+    sorts before the minute that starts its half-hour) and carried across
+    the half-hour by a running window; both steps stay inside the unit-day
+    partitions.
     """
     lm = level_minutes(level_pieces)
     am = acceptance_minutes(acc_pieces)
+    rows = lm.unionByName(am, allowMissingColumns=True)
+    m = rows.groupBy("unit_id", "day", "ts").agg(*level_winner_aggs(), *accepted_winner_aggs())
     lad = ladder.select(
-        "unit_id", "day", "ts", F.lit("LAD").alias("record_type"),
-        F.struct(*band_columns()).alias("ladder"),
+        "unit_id", "day", "ts", F.struct(*band_columns()).alias("ladder"), F.lit(0).alias("_k")
     )
-    rows = lm.unionByName(am, allowMissingColumns=True).unionByName(
-        lad, allowMissingColumns=True
+    both = m.withColumn("_k", F.lit(1)).unionByName(lad, allowMissingColumns=True)
+    running = Window.partitionBy("unit_id", "day").orderBy("ts", "_k").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    m = rows.groupBy("unit_id", "day", "ts").agg(
-        *level_winner_aggs(), accepted_winner_agg(), F.max("ladder").alias("ladder")
-    )
-    running = _unit_day_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hh = half_hour_floor("ts")
-    tagged = F.when(F.col("ladder").isNotNull(), F.struct(F.col("ts").alias("at"), "ladder"))
+    tagged = F.when(F.col("_k") == 0, F.struct(F.col("ts").alias("at"), "ladder"))
     m = (
-        m.withColumn("_lad", F.last(tagged, ignorenulls=True).over(running))
-        .withColumn("hh", hh)
+        both.withColumn("_lad", F.last(tagged, ignorenulls=True).over(running))
+        .filter(F.col("_k") == 1)
+        .withColumn("hh", half_hour_floor("ts"))
         .withColumn("lad", F.when(F.col("_lad.at") == F.col("hh"), F.col("_lad.ladder")))
-        .filter(F.col("pn").isNotNull() | F.col("acc").isNotNull())
+        .filter(F.col("pn").isNotNull() | F.col("acc_number").isNotNull())
     )
     mel = F.when(F.col("pn").isNotNull(), F.col("mel"))
     m = (
         m.withColumn("mel_cap", mel)
         .withColumn("F", cap_plan("pn", "mel_cap"))
-        .withColumn("B", cap_plan(F.col("acc.level"), F.col("mel_cap")))
+        .withColumn("B", cap_plan(F.col("acc_level"), F.col("mel_cap")))
         .withColumn("D", F.col("B") - F.col("F"))
     )
     for c in band_columns():
         m = m.withColumn(c, F.col("lad." + c))
-    return _band_allocations(m).drop("_lad", "lad", "ladder", "acc", "mel_cap")
+    return _band_allocations(m).drop("_lad", "lad", "ladder", "_k", "mel_cap")
+
+
+def first_rows(level_pieces: DataFrame, acc_pieces: DataFrame, ladder: DataFrame) -> DataFrame:
+    """The first minute row of every unit-day, as :func:`minute_frame` gives it.
+
+    The first minute is the earliest start of a plan or acceptance piece of
+    the day; only pieces covering that minute, and the ladder row of its
+    half-hour, are run through the minute pipeline, so this costs one row
+    per unit-day instead of a second pass over the minutes.
+    """
+    starts = (
+        level_pieces.filter(F.col("record_type") == "PN").select("unit_id", "day", "from_time", "i_lo")
+        .unionByName(acc_pieces.select("unit_id", "day", "from_time", "i_lo"))
+        .groupBy("unit_id", "day")
+        .agg(F.min(F.timestamp_add("MINUTE", F.col("i_lo"), F.col("from_time"))).alias("first_ts"))
+    )
+
+    def covering(pieces: DataFrame) -> DataFrame:
+        k = minutes_between("from_time", "first_ts")
+        return (
+            pieces.join(starts, ["unit_id", "day"])
+            .filter((k >= F.col("i_lo")) & (k <= F.col("i_hi")))
+            .withColumn("i_lo", k)
+            .withColumn("i_hi", k)
+            .drop("first_ts")
+        )
+
+    lad = (
+        ladder.join(starts, ["unit_id", "day"])
+        .filter(F.col("ts") == half_hour_floor("first_ts"))
+        .drop("first_ts")
+    )
+    return minute_frame(covering(level_pieces), covering(acc_pieces), lad)
 
 
 def _fill_bands(d, widths):
@@ -112,21 +145,20 @@ def _band_allocations(m: DataFrame) -> DataFrame:
     return m
 
 
-def with_next_row(frame: DataFrame) -> DataFrame:
+def with_next_row(frame: DataFrame, firsts: DataFrame) -> DataFrame:
     """Attach the unit's next row (``nx_ts`` and ``nx_<value>``) to each row.
 
-    Within a unit-day this is ``lead``; the last row of a day takes the first
-    row of the unit's next day that has data, found from a one-row-per-day
-    summary, so gaps across midnight are bridged as within a day.
+    Within a unit-day this is ``lead``.  The last row of a day takes the
+    first row of the unit's next day that has data, from ``firsts`` (one
+    row per unit-day, see :func:`first_rows`); the lead over days runs on
+    that small table, so gaps across midnight are bridged as within a day.
     """
     w = _unit_day_window()
     f = frame.withColumn("nx_ts", F.lead("ts").over(w))
     for c in CARRIED:
         f = f.withColumn("nx_" + c, F.lead(c).over(w))
 
-    first = frame.groupBy("unit_id", "day").agg(
-        F.min_by(F.struct("ts", *CARRIED), "ts").alias("first")
-    )
+    first = firsts.select("unit_id", "day", F.struct("ts", *CARRIED).alias("first"))
     by_day = Window.partitionBy("unit_id").orderBy("day")
     halo = first.withColumn("next_first", F.lead("first").over(by_day)).select(
         "unit_id", "day", "next_first"
@@ -141,30 +173,41 @@ def with_next_row(frame: DataFrame) -> DataFrame:
     return f.drop("next_first", "_last")
 
 
-def _roll_down(vols, prices, sentinels, sign):
-    """Move unpriced volume inward, band 5 towards band 1.
+def _roll_down(df: DataFrame, side: str, sentinels, sign: float) -> DataFrame:
+    """Move unpriced volume inward, band 5 towards band 1, into
+    ``<side>_vol_k`` from the raw band energies ``<side>_raw_k``.
 
     For ``k`` from 5 to 2: if band ``k`` holds volume (``sign * v > 0``) and
     its price is missing or a sentinel, its volume is added to band ``k-1``
     (adding to a missing band loses it) and band ``k`` is zeroed.  Band 1 is
-    zeroed for a sentinel price only.  Zeros then become null.
+    zeroed for a sentinel price only.  Zeros then become null.  Every step
+    is its own column, so expressions do not nest band into band.
     """
-    v = list(vols)
-    for k in range(len(v) - 1, 0, -1):
-        has = gt(v[k] * sign, F.lit(0.0))
-        unpriced = prices[k].isNull() | prices[k].isin(*sentinels)
-        move = has & unpriced
-        v[k - 1] = F.when(move, v[k - 1] + v[k]).otherwise(v[k - 1])
-        v[k] = F.when(move, F.lit(0.0)).otherwise(v[k])
-    first = gt(v[0] * sign, F.lit(0.0)) & F.coalesce(prices[0].isin(*sentinels), F.lit(False))
-    v[0] = F.when(first, F.lit(0.0)).otherwise(v[0])
-    return [zero_to_null(x) for x in v]
-
-
-def minute_volumes(frame: DataFrame) -> DataFrame:
+    n = len(K)
+    for k in K:
+        df = df.withColumn(f"{side}_vol_{k}", F.col(f"{side}_raw_{k}"))
+    for k in range(n, 1, -1):
+        v_k, v_prev = F.col(f"{side}_vol_{k}"), F.col(f"{side}_vol_{k - 1}")
+        price = F.col(f"{side}_price_{k}")
+        unpriced = price.isNull() | price.isin(*sentinels)
+        df = df.withColumn("_move", gt(v_k * sign, F.lit(0.0)) & unpriced)
+        df = df.withColumn(
+            f"{side}_vol_{k - 1}", F.when(F.col("_move"), v_prev + v_k).otherwise(v_prev)
+        ).withColumn(f"{side}_vol_{k}", F.when(F.col("_move"), F.lit(0.0)).otherwise(v_k))
+    v1 = F.col(f"{side}_vol_1")
+    first = gt(v1 * sign, F.lit(0.0)) & F.coalesce(
+        F.col(f"{side}_price_1").isin(*sentinels), F.lit(False)
+    )
+    df = df.withColumn(f"{side}_vol_1", F.when(first, F.lit(0.0)).otherwise(v1))
+    for k in K:
+        df = df.withColumn(f"{side}_vol_{k}", zero_to_null(F.col(f"{side}_vol_{k}")))
+    return df.drop("_move")
+
+
+def minute_volumes(frame: DataFrame, firsts: DataFrame) -> DataFrame:
     """Energy (MWh) of each minute row: plan, remaining plan, bid, offer, and
     per band, from the row and the unit's next row."""
-    f = with_next_row(frame)
+    f = with_next_row(frame, firsts)
     h = minutes_between("ts", "nx_ts") / 60.0
     B, F_, nB, nF = F.col("B"), F.col("F"), F.col("nx_B"), F.col("nx_F")
     bv = (B + nB) / 2 * h
@@ -194,28 +237,18 @@ def minute_volumes(frame: DataFrame) -> DataFrame:
         .when(F.col("down"), F.col("BV"))
         .otherwise(F.col("FV")),
     )
-    vo = []
-    vb = []
+    null = F.lit(None).cast("double")
     for k in K:
         o = (F.col(f"eo_{k}") + F.col(f"nx_eo_{k}")) / 2 * h
         b = (F.col(f"eb_{k}") + F.col(f"nx_eb_{k}")) / 2 * h
-        vo.append(F.when(lt(o, F.lit(0.0)), null).otherwise(o))
-        vb.append(F.when(gt(b, F.lit(0.0)), null).otherwise(b))
-    # Named steps keep the roll-down expressions from nesting.
-    for k in K:
-        f = f.withColumn(f"vo_raw_{k}", vo[k - 1]).withColumn(f"vb_raw_{k}", vb[k - 1])
-    rolled_o = _roll_down(
-        [F.col(f"vo_raw_{k}") for k in K], [F.col(f"offer_price_{k}") for k in K],
-        OFFER_SENTINELS, 1.0,
-    )
-    rolled_b = _roll_down(
-        [F.col(f"vb_raw_{k}") for k in K], [F.col(f"bid_price_{k}") for k in K],
-        BID_SENTINELS, -1.0,
-    )
-    for k in K:
-        f = f.withColumn(f"offer_vol_{k}", rolled_o[k - 1]).withColumn(
-            f"bid_vol_{k}", rolled_b[k - 1]
+        f = f.withColumn(f"offer_raw_{k}", o).withColumn(f"bid_raw_{k}", b)
+        f = f.withColumn(
+            f"offer_raw_{k}", F.when(lt(f"offer_raw_{k}", F.lit(0.0)), null).otherwise(F.col(f"offer_raw_{k}"))
+        ).withColumn(
+            f"bid_raw_{k}", F.when(gt(f"bid_raw_{k}", F.lit(0.0)), null).otherwise(F.col(f"bid_raw_{k}"))
         )
+    f = _roll_down(f, "offer", OFFER_SENTINELS, 1.0)
+    f = _roll_down(f, "bid", BID_SENTINELS, -1.0)
     return f
 
 

@@ -9,7 +9,7 @@ computes the time-weighted half-hourly level.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridflow.functions.numbers import nan_to_null
@@ -103,27 +103,28 @@ def level_pieces(levels: DataFrame) -> DataFrame:
 
 
 def level_minutes(pieces: DataFrame) -> DataFrame:
-    """Minute rows of level pieces.
+    """Minute rows of level pieces with their tie-break priority.
 
-    Columns: unit_id, day, ts, record_type, level, from_time, latest.
+    Where segments of one unit and record type share a minute the latest
+    ``from_time`` wins, then the latest ingest time, then the highest ingest
+    sequence, so a step between consecutive segments becomes a one-minute
+    ramp ending at the boundary.  That order is turned into an integer
+    ``prio`` per unit-day (a window over pieces, not minutes), which keeps
+    the minute aggregation a hash aggregation.
+
+    Columns: unit_id, day, ts, record_type, level, prio.
     """
-    return explode_minutes(pieces).select(
-        "unit_id", "day", "ts", "record_type", "level", "from_time", "latest"
+    w = Window.partitionBy("unit_id", "day", "record_type").orderBy(
+        "from_time", "latest.ingested_at", "latest.ingest_seq"
     )
+    ranked = pieces.withColumn("prio", F.row_number().over(w))
+    return explode_minutes(ranked).select("unit_id", "day", "ts", "record_type", "level", "prio")
 
 
 def level_winner_aggs():
-    """Aggregates that pick the PN and MEL value of a minute.
-
-    Where segments share a minute the latest ``from_time`` wins, then the
-    latest ingest time, then the highest ingest sequence, so a step between
-    consecutive segments becomes a one-minute ramp ending at the boundary.
-    """
+    """Aggregates that pick the PN and MEL value of a minute (highest prio)."""
     def pick(rt):
-        order = F.when(
-            F.col("record_type") == rt, F.struct("from_time", "latest")
-        )
-        return F.max_by("level", order)
+        return F.max_by("level", F.when(F.col("record_type") == rt, F.col("prio")))
 
     return [pick("PN").alias("pn"), pick("MEL").alias("mel")]
 

@@ -61,7 +61,8 @@ def prepare_inputs(levels: DataFrame, acceptances: DataFrame, pairs: DataFrame)
 def minute_volumes(inputs: ProfileInputs) -> DataFrame:
     """Per-minute energy rows of every unit."""
     frame = dispatch.minute_frame(inputs.level_pieces, inputs.acc_pieces, inputs.ladder)
-    return dispatch.minute_volumes(frame)
+    firsts = dispatch.first_rows(inputs.level_pieces, inputs.acc_pieces, inputs.ladder)
+    return dispatch.minute_volumes(frame, firsts)
 
 
 def dispatch_summary(inputs: ProfileInputs) -> DataFrame:
