@@ -273,3 +273,32 @@ SELECT * EXCLUDE (rn) FROM (
   FROM acceptances)
 WHERE rn = 1
 """
+
+# Brute-force form of the truncation: a running minimum over each unit's
+# rows in order, and the nearest earlier row starting at that minimum.
+TRUNCATE_SUPERSEDED_SQL = """
+WITH base AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY unit_id, acceptance_number, from_time, settlement_period ORDER BY ingest_seq) AS rn
+    FROM acceptances)
+  WHERE rn = 1
+), o AS (
+  SELECT unit_id, acceptance_number, settlement_period, from_time, from_level, to_time, to_level,
+         min(from_time) OVER (
+           PARTITION BY unit_id ORDER BY acceptance_number DESC, from_time DESC, settlement_period DESC
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS m,
+         row_number() OVER (
+           PARTITION BY unit_id ORDER BY acceptance_number DESC, from_time DESC, settlement_period DESC) AS pos
+  FROM base
+), nearest AS (
+  SELECT a.unit_id, a.pos, arg_max(b.from_level, b.pos) AS m_level
+  FROM o a JOIN o b ON b.unit_id = a.unit_id AND b.pos < a.pos AND b.from_time = a.m
+  GROUP BY a.unit_id, a.pos
+)
+SELECT o.unit_id, o.acceptance_number, o.settlement_period, o.from_time, o.from_level,
+       CASE WHEN o.m IS NOT NULL AND o.to_time > o.m THEN o.m ELSE o.to_time END AS to_time,
+       CASE WHEN o.m IS NOT NULL AND o.to_time > o.m THEN n.m_level ELSE o.to_level END AS to_level
+FROM o LEFT JOIN nearest n ON n.unit_id = o.unit_id AND n.pos = o.pos
+WHERE o.m IS NULL OR o.from_time <= o.m
+"""

@@ -93,3 +93,24 @@ def load_factor(view: DataFrame, capacity: DataFrame, dims) -> DataFrame:
     )
     lf = F.try_divide(F.col("_mean"), F.nullif(F.col("_cap"), F.lit(0.0)))
     return g.select(*dims, lf.alias("load_factor"), (lf * 2).alias("load_factor_normalized"))
+
+
+# Reference SQL (DuckDB) for the fleet lists and unit attributes.
+FLEET_UNITS_SQL = "SELECT DISTINCT entity_id AS unit_id FROM bm_units WHERE fuel = 'Wind'"
+
+MERGE_FLEETS_SQL = """
+SELECT entity_id AS unit_id FROM bm_units WHERE fuel = 'CCGT'
+UNION
+SELECT plant_id FROM plant_list WHERE plant_fuel = 'CCGT'
+"""
+
+UNIT_ATTRIBUTES_SQL = r"""
+SELECT * FROM (
+  SELECT entity_id, name,
+         nullif(regexp_extract(detailed_fuel, '[A-Za-z]+shore'), '') AS windfarm_type,
+         nullif(regexp_extract(sys_zone, 'Z\d+'), '') AS zone,
+         nullif(regexp_extract(entity_id, '[A-Z0-9]_'), '') AS connection_type,
+         operators, tech_owner, location
+  FROM bm_units WHERE fuel = 'Wind')
+WHERE windfarm_type IS NOT NULL OR zone IS NOT NULL OR connection_type IS NOT NULL
+"""

@@ -131,3 +131,38 @@ def missing_periods(payloads: DataFrame) -> DataFrame:
     return calendar.join(
         usable_periods(payloads), ["feed", "settlement_date", "settlement_period"], "left_anti"
     )
+
+
+# Reference SQL (DuckDB) for the calendar and the load marks, from their
+# definitions.  London wall-clock conversions use DuckDB's time zones.
+SETTLEMENT_CALENDAR_SQL = """
+WITH b AS (
+  SELECT CAST(timezone('Europe/London', min(from_time) AT TIME ZONE 'UTC') AS DATE) AS d0,
+         CAST(timezone('Europe/London', max(from_time) AT TIME ZONE 'UTC') AS DATE) AS d1
+  FROM level_segments
+), d AS (
+  SELECT CAST(unnest(generate_series(CAST(d0 AS TIMESTAMP), CAST(d1 AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE)
+         AS settlement_date
+  FROM b WHERE d0 IS NOT NULL
+), m AS (
+  SELECT settlement_date,
+         timezone('UTC', CAST(settlement_date AS TIMESTAMP) AT TIME ZONE 'Europe/London') AS m0,
+         timezone('UTC', CAST(settlement_date + 1 AS TIMESTAMP) AT TIME ZONE 'Europe/London') AS m1
+  FROM d
+), p AS (
+  SELECT settlement_date, m0, unnest(range(1, date_diff('minute', m0, m1) // 30 + 1)) AS p FROM m
+)
+SELECT settlement_date, CAST(p AS INTEGER) AS settlement_period,
+       m0 + (p - 1) * INTERVAL 30 MINUTE AS start_time
+FROM p
+"""
+
+HIGH_WATER_MARK_SQL = """
+WITH t AS (
+  SELECT 'level_segments' AS table_name, min(from_time) AS earliest_time, max(from_time) AS latest_time FROM level_segments
+  UNION ALL SELECT 'acceptances', min(from_time), max(from_time) FROM acceptances
+  UNION ALL SELECT 'bid_offer_pairs', min(from_time), max(from_time) FROM bid_offer_pairs
+  UNION ALL SELECT 'fuel_mix', min(ts), max(ts) FROM fuel_mix
+)
+SELECT *, min(latest_time) OVER () - INTERVAL 30 MINUTE AS resume_at FROM t
+"""

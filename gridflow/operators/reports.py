@@ -187,3 +187,87 @@ def zone_order(zones: DataFrame) -> DataFrame:
         F.nullif(num, F.lit("")).try_cast("int").alias("zone_number"),
         "geometry", "stroke", "stroke_w", "stroke_o", "fill", "fill_opa",
     )
+
+
+# Reference SQL (DuckDB) for zones, calendar fields and the fleet reports,
+# built on the dispatch volumes reference.
+ZONE_ORDER_SQL = r"""
+SELECT name, TRY_CAST(nullif(regexp_extract(name, '^Z(\d+)$', 1), '') AS INTEGER) AS zone_number,
+       geometry, stroke, stroke_w, stroke_o, fill, fill_opa
+FROM wind_zones
+"""
+
+CALENDAR_PARTS_SQL = """
+WITH h AS (SELECT DISTINCT time_bucket(INTERVAL 30 MINUTE, from_time) AS ts FROM level_segments)
+SELECT ts, CAST(ts AS DATE) AS day, CAST(date_trunc('month', ts) AS DATE) AS month,
+       CAST(year(ts) AS INTEGER) AS year, CAST(day(ts) AS INTEGER) AS day_of_month,
+       CAST(isodow(ts) - 1 AS INTEGER) AS weekday,
+       CAST(floor((dayofyear(ts) - 1 + isodow(make_date(year(ts), 1, 1)) - 1) / 7) + 1 AS INTEGER) AS week
+FROM h
+"""
+
+
+def _view_sql() -> str:
+    from gridflow.operators.dispatch import DISPATCH_VOLUMES_SQL
+    from gridflow.operators.fleet import FLEET_UNITS_SQL, UNIT_ATTRIBUTES_SQL
+
+    return f"""
+dv AS ({DISPATCH_VOLUMES_SQL}),
+fleet AS ({FLEET_UNITS_SQL}),
+attrs AS ({UNIT_ATTRIBUTES_SQL}),
+v AS (
+  SELECT dv.unit_id, dv.ts, coalesce(dv.co_volume, 0) AS co_volume,
+         coalesce(dv.bid_volume, 0) AS bid_volume, coalesce(dv.offer_volume, 0) AS offer_volume,
+         a.windfarm_type, a.zone
+  FROM dv JOIN fleet ON fleet.unit_id = dv.unit_id
+  LEFT JOIN attrs a ON a.entity_id = dv.unit_id
+),
+cap AS (SELECT unit_id, max(co_volume * 2) AS capacity FROM dv GROUP BY unit_id)"""
+
+
+def _load_factor_sql(dims: str) -> str:
+    return f"""
+WITH {_view_sql()},
+r AS (SELECT *, CAST(date_trunc('month', ts) AS DATE) AS month FROM v
+      WHERE year(ts) BETWEEN 2016 AND 2021),
+g AS (SELECT {dims}, avg(co_volume + offer_volume - bid_volume) AS mean_gen FROM r GROUP BY {dims}),
+u AS (SELECT DISTINCT {dims}, r.unit_id, cap.capacity FROM r LEFT JOIN cap ON cap.unit_id = r.unit_id),
+c AS (SELECT {dims}, avg(capacity) AS mean_cap FROM u GROUP BY {dims})
+SELECT {dims}, g.mean_gen / nullif(c.mean_cap, 0) AS load_factor,
+       2 * g.mean_gen / nullif(c.mean_cap, 0) AS load_factor_normalized
+FROM g JOIN c USING ({dims})
+"""
+
+
+DAILY_CURTAILMENT_SQL = f"""
+WITH {_view_sql()}
+SELECT zone, windfarm_type, CAST(ts AS DATE) AS day, sum(bid_volume) AS bid_volume
+FROM v GROUP BY zone, windfarm_type, CAST(ts AS DATE)
+"""
+
+CURTAILED_VS_GENERATED_SQL = f"""
+WITH {_view_sql()},
+g AS (SELECT zone, CAST(ts AS DATE) AS day, sum(co_volume) AS co_volume, sum(bid_volume) AS bid_volume
+      FROM v WHERE zone = 'Z1' OR (zone >= 'Z2' AND zone <= 'Z9') GROUP BY zone, CAST(ts AS DATE))
+SELECT zone, day, 'co_volume' AS measure, co_volume AS value FROM g
+UNION ALL SELECT zone, day, 'bid_volume', bid_volume FROM g
+"""
+
+ZONE_VOLUME_MAP_SQL = f"""
+WITH {_view_sql()},
+g AS (SELECT zone, windfarm_type, sum(bid_volume) AS bid_volume FROM v GROUP BY zone, windfarm_type)
+SELECT g.zone, g.windfarm_type, g.bid_volume, z.geometry
+FROM g LEFT JOIN wind_zones z ON z.name = g.zone
+"""
+
+UNIT_DAY_PROFILE_SQL = f"""
+WITH {_view_sql()},
+pick AS (SELECT unit_id, CAST(ts AS DATE) AS day FROM v ORDER BY unit_id, day LIMIT 1),
+g AS (SELECT v.ts, sum(co_volume) AS co_volume, sum(bid_volume) AS bid_volume
+      FROM v JOIN pick ON pick.unit_id = v.unit_id AND pick.day = CAST(v.ts AS DATE) GROUP BY v.ts)
+SELECT ts, 'co_volume' AS measure, co_volume AS value FROM g
+UNION ALL SELECT ts, 'bid_volume', bid_volume FROM g
+"""
+
+ZONE_LOAD_FACTOR_SQL = _load_factor_sql("month, windfarm_type, zone")
+TYPE_LOAD_FACTOR_SQL = _load_factor_sql("month, windfarm_type")

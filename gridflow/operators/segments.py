@@ -258,3 +258,7 @@ SELECT unit_id, ts, pn_total / 30 AS fpn_unadjusted, mel_total / 30 AS mel,
        CASE WHEN pn_total / 30 > mel_total / 30 THEN mel_total / 30 ELSE pn_total / 30 END AS fpn
 FROM h WHERE n_pn > 0
 """
+
+DROP_IDLE_SEGMENTS_SQL = """
+SELECT * FROM level_segments WHERE NOT coalesce(from_level = 0 AND to_level = 0, false)
+"""

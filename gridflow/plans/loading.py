@@ -189,3 +189,21 @@ def load_batch(
     sinks.append_table(feeds.quarantine(payloads), out["quarantine"])
     payloads.unpersist()
     return out
+
+
+# Reference SQL (DuckDB) for the stored-table purges.
+PURGE_DUPLICATE_LEVELS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY record_type, unit_id, from_time, from_level, to_time, to_level, settlement_period
+    ORDER BY ingest_seq) AS rn
+  FROM level_segments)
+WHERE rn = 1
+"""
+
+PURGE_DUPLICATE_FUEL_MIX_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY ts, settlement_period ORDER BY ingest_seq) AS rn
+  FROM fuel_mix)
+WHERE rn = 1
+"""
