@@ -266,14 +266,17 @@ def unique_fuel_mix(typed: DataFrame) -> DataFrame:
 def stamp_ingest(df: DataFrame, batch_id: int, ingested_at, order_cols=("payload_id", "item_pos")) -> DataFrame:
     """Add ``ingested_at`` and a deterministic ``ingest_seq``.
 
-    The sequence is built from the load batch, the payload id and the item's
-    position, so a retried task produces the same numbers and later loads
-    sort after earlier ones, without a global sort.
+    The sequence is ``payload_id * 2^20 + item position``: payload ids are
+    unique per request and load round (see ``fetch.request_id``), so a
+    retried task produces the same numbers, later rounds sort after earlier
+    ones, and no global sort is needed.  ``batch_id`` is kept for callers
+    whose payload ids repeat across loads: it is added above the payload
+    bits.
     """
     pid, pos = order_cols
     seq = (
-        F.lit(int(batch_id)).cast("bigint") * F.lit(10 ** 15)
-        + F.col(pid).cast("bigint") * F.lit(10 ** 6)
+        F.lit(int(batch_id)).cast("bigint") * F.lit(2 ** 56)
+        + F.col(pid).cast("bigint") * F.lit(2 ** 20)
         + F.col(pos).cast("bigint")
     )
     return df.withColumn("ingest_seq", seq).withColumn(
