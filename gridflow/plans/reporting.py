@@ -99,12 +99,24 @@ def daily_curtailment(spark: SparkSession, root: str, start=None, end=None) -> D
     return reports.daily_curtailment(_view(spark, root), start, end)
 
 
+def _view_and_capacity(spark, root):
+    """The reporting view and unit capacities from one computation of the
+    volumes, written once to the work dir (as a stored profile would be)."""
+    from gridflow.plans.storage import stage
+
+    vols = stage(spark, prof.dispatch_volumes(*_raw(spark, root)), "volumes")
+    fleet, attrs = _wind(spark, root)
+    return reports.reporting_view(vols, fleet, attrs), fleet_ops.unit_capacity(vols)
+
+
 def zone_load_factor(spark: SparkSession, root: str, first_year: int = 2016, last_year: int = 2021) -> DataFrame:
-    return reports.zone_load_factor(_view(spark, root), _capacity(spark, root), first_year, last_year)
+    view, cap = _view_and_capacity(spark, root)
+    return reports.zone_load_factor(view, cap, first_year, last_year)
 
 
 def type_load_factor(spark: SparkSession, root: str, first_year: int = 2016, last_year: int = 2021) -> DataFrame:
-    return reports.type_load_factor(_view(spark, root), _capacity(spark, root), first_year, last_year)
+    view, cap = _view_and_capacity(spark, root)
+    return reports.type_load_factor(view, cap, first_year, last_year)
 
 
 def curtailed_vs_generated(spark: SparkSession, root: str, start=None, end=None, zones=None) -> DataFrame:
