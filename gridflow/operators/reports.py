@@ -61,6 +61,18 @@ def _measures(df: DataFrame, keys, measures) -> DataFrame:
     return df.unpivot(list(keys), list(measures), "measure", "value")
 
 
+def convert_units(df: DataFrame) -> DataFrame:
+    """Half-hourly energy as average power: MWh times 2 gives MW; energy
+    shed on instruction, negated, is the curtailment."""
+    out = df
+    for c in ("fpn_volume", "co_volume", "bid_volume", "offer_volume"):
+        if c in df.columns:
+            out = out.withColumn(c.replace("_volume", "_mw"), F.col(c) * 2)
+    if "bid_volume" in df.columns:
+        out = out.withColumn("curtailment_mwh", -F.col("bid_volume"))
+    return out
+
+
 def unit_day_profile(view: DataFrame, unit: str, day) -> DataFrame:
     """Remaining-plan and bid energy of one unit per half-hour of one day."""
     v = view.filter((F.col("unit_id") == unit) & (F.to_date("ts") == F.lit(str(day)).cast("date")))

@@ -114,3 +114,23 @@ def test_missing_periods_counts_failed_requests(spark):
     got = {r["settlement_period"] for r in missing}
     assert 1 not in got and 2 not in got
     assert {3, 4, 5}.issubset(got) and len(got) == 46
+
+
+def test_benchmark_csv_reads_day_first_local_times(spark, tmp_path):
+    from gridflow.sources.benchmark import read_benchmark_csv
+
+    # A made-up export of one unit across the autumn clock change.
+    text = (
+        "Start Time (BST),Pre-Balancing Dispatch (FPN) (MW),Expected Metered Dispatch (MW)\n"
+        "25/10/2020 00:30,10,9\n25/10/2020 01:00,11,10\n25/10/2020 01:00,12,11\n"
+        "25/10/2020 01:30,13,x\n"
+    )
+    path = tmp_path / "export.csv"
+    path.write_text(text)
+    df = read_benchmark_csv(spark, str(path), "U9")
+    out = reconcile.benchmark_to_utc(df).orderBy("row_seq").collect()
+    assert [r["ts"] for r in out] == [
+        datetime(2020, 10, 24, 23, 30), datetime(2020, 10, 25, 0, 0),
+        datetime(2020, 10, 25, 1, 0), datetime(2020, 10, 25, 0, 30),
+    ]  # a lone 01:30 on the autumn day is its first occurrence: the earlier instant
+    assert out[3]["expected_metered_mw"] is None and out[0]["fpn_mw"] == 10.0
