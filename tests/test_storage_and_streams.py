@@ -56,3 +56,57 @@ def test_stream_equals_batch_across_restarts(spark, data_dir):
     cols = batch.columns
     assert streamed.select(*cols).exceptAll(batch).count() == 0
     assert batch.exceptAll(streamed.select(*cols)).count() == 0
+
+
+def test_late_acceptances_refresh_the_stored_profile(spark, data_dir):
+    from gridflow.plans import profile as prof
+    from gridflow.streaming import refresh
+    from helpers import assert_same
+
+    src = f"{data_dir}/odd"
+    tables = tempfile.mkdtemp(prefix="tables-")
+    levels = spark.read.parquet(f"{src}/level_segments.parquet")
+    pairs = spark.read.parquet(f"{src}/bid_offer_pairs.parquet")
+    acc = spark.read.parquet(f"{src}/acceptances.parquet")
+    late = F.col("ingested_at") > F.timestamp_add("HOUR", F.lit(6), F.col("to_time"))
+    levels.write.parquet(f"{tables}/level_segments.parquet")
+    pairs.write.parquet(f"{tables}/bid_offer_pairs.parquet")
+    acc.filter(~late).write.parquet(f"{tables}/acceptances.parquet")
+    assert acc.filter(late).count() > 0
+
+    target = f"{tempfile.mkdtemp(prefix='profile-')}/p"
+    first = prof.balancing_profile(
+        spark.read.parquet(f"{tables}/level_segments.parquet"),
+        spark.read.parquet(f"{tables}/acceptances.parquet"),
+        spark.read.parquet(f"{tables}/bid_offer_pairs.parquet"),
+    )
+    sinks.upsert_table(spark, first, target)
+
+    # The late rows arrive: the acceptance table is complete again and the
+    # late rows land as the change feed.
+    acc.write.mode("overwrite").parquet(f"{tables}/acceptances.parquet")
+    changes = tempfile.mkdtemp(prefix="changes-")
+    acc.filter(late).write.mode("append").parquet(changes)
+    ckpt = tempfile.mkdtemp(prefix="ckpt-")
+    ingest.run_to_end(refresh.refresh_profile_stream(spark, changes, tables, target, ckpt))
+
+    stored = spark.read.parquet(target).drop("day").toPandas()
+    full = prof.balancing_profile(levels, acc, pairs).toPandas()
+    assert_same(stored, full, ["unit_id", "ts"], tol=1e-9)
+
+
+def test_fuel_stream_keeps_lowest_sequence_whatever_the_arrival_order(spark, data_dir):
+    src = spark.read.parquet(f"{data_dir}/odd/fuel_mix.parquet")
+    landing = tempfile.mkdtemp(prefix="fuel-landing-")
+    # Later-loaded rows land first, so re-read copies arrive before originals.
+    parts = src.withColumn("_b", F.ntile(3).over(
+        __import__("pyspark.sql", fromlist=["Window"]).Window.orderBy(F.desc("ingest_seq"))))
+    for b in (1, 2, 3):
+        parts.filter(F.col("_b") == b).drop("_b").coalesce(1).write.mode("append").parquet(landing)
+    target = tempfile.mkdtemp(prefix="fuel-")
+    ckpt = tempfile.mkdtemp(prefix="fuel-ckpt-")
+    ingest.run_to_end(ingest.stream_dedupe_fuel_mix(spark, landing, target, ckpt, max_files_per_trigger=1))
+    ingest.run_to_end(ingest.stream_dedupe_fuel_mix(spark, landing, target, ckpt))
+    got = spark.read.parquet(target).select(*src.columns)
+    want = loading.purge_fuel_mix(src)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
