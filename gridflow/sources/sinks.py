@@ -25,8 +25,18 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds table data: a data file or a partition
+    folder, not just an empty folder or bookkeeping files."""
     fs, p = _fs_path(spark, path)
-    return bool(fs.exists(p))
+    if not fs.exists(p):
+        return False
+    if not fs.getFileStatus(p).isDirectory():
+        return True
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if not name.startswith(("_", ".")):
+            return True
+    return False
 
 
 def is_directory(spark: SparkSession, path: str) -> bool:
