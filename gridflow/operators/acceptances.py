@@ -101,11 +101,16 @@ def accepted_minute_level(minutes: DataFrame) -> DataFrame:
     )
 
 
+def _listed(units):
+    """Rows of the listed units; ``None`` keeps every unit."""
+    return F.lit(True) if units is None else F.col("unit_id").isin(list(units))
+
+
 def select_acceptances(acc: DataFrame, units, start, end=None) -> DataFrame:
     """Acceptances a profile run reads: listed units overlapping the range
     (``to_time >= start`` and ``from_time <= end``); without an end, those
     starting at or after ``start``."""
-    cond = F.col("unit_id").isin(list(units))
+    cond = _listed(units)
     if end is None:
         cond = cond & (F.col("from_time") >= ntz_lit(start))
     else:

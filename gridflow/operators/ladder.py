@@ -80,10 +80,15 @@ def price_ladder(latest: DataFrame, depth: int = BAND_DEPTH) -> DataFrame:
     )
 
 
+def _listed(units):
+    """Rows of the listed units; ``None`` keeps every unit."""
+    return F.lit(True) if units is None else F.col("unit_id").isin(list(units))
+
+
 def select_bid_offers(pairs: DataFrame, units, start, end=None) -> DataFrame:
     """Ladder rows a profile run reads: listed units with
     ``start <= from_time`` and, when ``end`` is given, ``from_time <= end``."""
-    cond = F.col("unit_id").isin(list(units)) & (F.col("from_time") >= ntz_lit(start))
+    cond = _listed(units) & (F.col("from_time") >= ntz_lit(start))
     if end is not None:
         cond = cond & (F.col("from_time") <= ntz_lit(end))
     return pairs.filter(cond)

@@ -58,6 +58,26 @@ def append_table(df: DataFrame, path: str, partition_by=None) -> None:
     w.parquet(path)
 
 
+def append_jdbc(
+    df: DataFrame,
+    url: str,
+    table: str,
+    properties: dict | None = None,
+    batch_size: int = 1000,
+    create_column_types: str | None = None,
+) -> None:
+    """Append rows to a database table in batched inserts, creating it with
+    ``create_column_types`` when absent.  Credentials come from
+    ``properties``; each task writes its own partition."""
+    w = df.write.format("jdbc").mode("append").option("url", url).option("dbtable", table)
+    w = w.option("batchsize", str(batch_size))
+    if create_column_types:
+        w = w.option("createTableColumnTypes", create_column_types)
+    for k, v in (properties or {}).items():
+        w = w.option(k, v)
+    w.save()
+
+
 def overwrite_table(df: DataFrame, path: str, partition_by=None) -> None:
     """Replace a Parquet table's content with ``df``."""
     w = df.write.mode("overwrite")
