@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,25 +50,21 @@ class ProfileInputs:
     ladder: DataFrame
 
 
-def prepare_inputs(
-    levels: DataFrame, acceptances: DataFrame, pairs: DataFrame, share: bool = True
-) -> ProfileInputs:
+def prepare_inputs(levels: DataFrame, acceptances: DataFrame, pairs: DataFrame) -> ProfileInputs:
     """Reduce, cut and co-locate the raw tables by unit and day.
 
-    The co-located inputs feed several branches (minutes, each day's first
-    row, the half-hourly plan).  Each branch prunes columns and pushes
-    filters of its own below an exchange, so Spark would shuffle the inputs
-    once per branch.  With ``share`` they are shuffled once and kept
-    (memory, spilling to disk); a kept plan keeps its hash partitioning, so
-    every branch reads it in place, and a block lost with an executor is
-    recomputed from its lineage.
+    Every branch of the profile (minutes, each day's first row, the
+    half-hourly plan) reads these co-located inputs and groups, windows or
+    joins on keys that start with ``(unit_id, day)``, so none of them adds
+    an exchange of minute rows.  Each branch prunes columns and pushes its
+    own filters below the co-locating exchange, so the (small, reduced)
+    inputs are shuffled once per branch; keeping them instead (cache,
+    checkpoint, or a bucketed copy) loses the hash partitioning that the
+    minute union relies on and moves the far larger minute rows instead.
     """
     lp = colocate(segments.level_pieces(levels))
     ap = colocate(acc_ops.acceptance_pieces(acceptances))
     lad = ladder_ops.price_ladder(colocate(ladder_ops.latest_pairs(pairs)))
-    if share:
-        keep = StorageLevel.MEMORY_AND_DISK
-        lp, ap, lad = lp.persist(keep), ap.persist(keep), lad.persist(keep)
     return ProfileInputs(lp, ap, lad)
 
 

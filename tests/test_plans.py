@@ -1,5 +1,7 @@
 """Plan shape and partition-independence of the profile."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from gridflow.operators import segments
@@ -36,9 +38,15 @@ def test_unit_and_time_filters_reach_the_scan(spark, data_dir):
 def test_profile_shuffles_minutes_only_inside_unit_days(spark, data_dir):
     """Exchanges hash on (unit_id, day), on input keys before the cut, or on
     the unit alone for the one-row-per-unit-day successor table."""
-    p = prof.dispatch_volumes(*_inputs(spark, f"{data_dir}/sf0.001"))
-    plan = p._jdf.queryExecution().sparkPlan().toString() + _plan_text(p)
-    assert "hashpartitioning(unit_id" in plan
+    p = prof.balancing_profile(*_inputs(spark, f"{data_dir}/sf0.001"))
+    plan = _plan_text(p)
+    keys = re.findall(r"Exchange hashpartitioning\(([^)]*), \d+\)", plan)
+    assert keys, plan
+    for k in keys:
+        names = [re.sub(r"#\d+L?$", "", c.strip()) for c in k.split(",")]
+        assert "unit_id" in names, k
+        # No exchange keyed on a minute or half-hour: minute rows never move.
+        assert "ts" not in names and "hh" not in names, k
 
 
 def test_result_does_not_depend_on_partitioning(spark, data_dir):
