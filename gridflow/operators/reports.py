@@ -82,6 +82,21 @@ def unit_day_profile(view: DataFrame, unit: str, day) -> DataFrame:
     return _measures(g, ["ts"], ["co_volume", "bid_volume"])
 
 
+def unit_day_profile_all(view: DataFrame) -> DataFrame:
+    """Remaining-plan and bid energy of every unit per half-hour, one row per
+    measure, keyed by unit, UTC day and half-hour.
+
+    The same figures as :func:`unit_day_profile` for every unit-day at once,
+    so a report can pick any unit and day without a run per unit.  Grouping
+    by ``(unit_id, ts)`` aggregates map-side before its shuffle, and a unit
+    with far more rows than the rest is spread over its half-hours.
+    """
+    g = view.groupBy("unit_id", F.to_date("ts").alias("day"), "ts").agg(
+        F.sum("co_volume").alias("co_volume"), F.sum("bid_volume").alias("bid_volume")
+    )
+    return _measures(g, ["unit_id", "day", "ts"], ["co_volume", "bid_volume"])
+
+
 def daily_curtailment(view: DataFrame, start=None, end=None) -> DataFrame:
     """Energy shed per zone, farm type and UTC day."""
     v = in_range(view, start, end)
@@ -281,5 +296,15 @@ SELECT ts, 'co_volume' AS measure, co_volume AS value FROM g
 UNION ALL SELECT ts, 'bid_volume', bid_volume FROM g
 """
 
+# Reference SQL (DuckDB) for the unit-day view of every unit and day.
+UNIT_DAY_PROFILE_ALL_SQL = f"""
+WITH {_view_sql()},
+g AS (SELECT unit_id, CAST(ts AS DATE) AS day, ts,
+             sum(co_volume) AS co_volume, sum(bid_volume) AS bid_volume
+      FROM v GROUP BY unit_id, CAST(ts AS DATE), ts)
+SELECT unit_id, day, ts, 'co_volume' AS measure, co_volume AS value FROM g
+UNION ALL SELECT unit_id, day, ts, 'bid_volume', bid_volume FROM g
+"""
+
 ZONE_LOAD_FACTOR_SQL = _load_factor_sql("month, windfarm_type, zone")
 TYPE_LOAD_FACTOR_SQL = _load_factor_sql("month, windfarm_type")

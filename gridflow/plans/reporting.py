@@ -95,6 +95,12 @@ def unit_day_profile(spark: SparkSession, root: str, unit: str | None = None, da
     return g.unpivot(["ts"], ["co_volume", "bid_volume"], "measure", "value")
 
 
+def unit_day_profile_all(spark: SparkSession, root: str) -> DataFrame:
+    """Every wind unit's remaining-plan and bid energy per half-hour, by unit
+    and day."""
+    return reports.unit_day_profile_all(_view(spark, root))
+
+
 def daily_curtailment(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
     return reports.daily_curtailment(_view(spark, root), start, end)
 
