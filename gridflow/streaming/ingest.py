@@ -25,21 +25,24 @@ def merge_keep_lowest(
     batch: DataFrame,
     target: str,
     keys,
-    order_col: str,
+    order_col,
     partition_col: str,
 ) -> None:
     """Merge ``batch`` into ``target`` keeping one row per key: the row with
-    the lowest ``order_col`` among stored and new rows.
+    the lowest ``order_col`` (a column name, or a list of names compared in
+    turn) among stored and new rows.
 
     Only partitions present in the batch are read and replaced.
     """
     keys = list(keys)
     cols = [c for c in batch.columns if c != partition_col]
+    order_cols = [order_col] if isinstance(order_col, str) else list(order_col)
+    order = F.struct(*order_cols) if len(order_cols) > 1 else F.col(order_cols[0])
 
     def lowest(df: DataFrame) -> DataFrame:
         return (
             df.groupBy(*keys, partition_col)
-            .agg(F.min_by(F.struct(*[c for c in cols if c not in keys]), F.col(order_col)).alias("_r"))
+            .agg(F.min_by(F.struct(*[c for c in cols if c not in keys]), order).alias("_r"))
             .select(*keys, "_r.*", partition_col)
             .select(*cols, partition_col)
         )
@@ -118,6 +121,41 @@ def stream_ingest_physical(
     return w.start()
 
 
+def stream_ingest_acceptances(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+):
+    """Load the accepted instructions of physical-feed payloads landing under
+    ``source`` into the acceptance table ``target/acceptances``.
+
+    The stored table holds one row per unit, acceptance number, start and
+    period: the item of the lowest payload id, then the first in its
+    document, as the batch ingest keeps.  Each micro-batch is reduced to
+    that form first and merged into the days it touches, so a payload seen
+    again after a restart, or a repeated item in a later batch, changes
+    nothing.  Returns the started query.
+    """
+    path = f"{target}/{T.ACCEPTANCES}"
+    stream = file_stream(spark, source, max_files_per_trigger)
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        items = feeds.feed_items(batch, feeds.PHYSICAL)
+        acc = feeds.unique_acceptances(feeds.typed_acceptances(items)).withColumn(
+            "day", F.to_date("from_time")
+        )
+        merge_keep_lowest(
+            spark, acc, path, feeds.ACCEPTANCE_KEY, ["payload_id", "item_pos"], "day"
+        )
+
+    w = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    return w.start()
+
+
 def stream_dedupe_fuel_mix(
     spark: SparkSession,
     source: str,
@@ -160,6 +198,20 @@ def stream_ingest_physical_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def stream_ingest_acceptances_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the stored payloads into a fresh acceptance table; read it back."""
+    from gridflow.plans.loading import physical_acceptances
+
+    target = fresh_path(spark, "accepted")
+    run_to_end(stream_ingest_acceptances(
+        spark, T.table_path(root, T.PAYLOADS), target, fresh_path(spark, "accepted-ckpt")
+    ))
+    shape = physical_acceptances(T.read_table(spark, root, T.PAYLOADS)).drop("item_pos")
+    if not sinks.table_exists(spark, f"{target}/{T.ACCEPTANCES}"):
+        return spark.createDataFrame([], shape.schema)
+    return spark.read.parquet(f"{target}/{T.ACCEPTANCES}").select(*shape.columns)
+
+
 def _level_output_schema():
     return (
         "payload_id bigint, record_type string, unit_id string, settlement_period int, "

@@ -58,6 +58,27 @@ def test_stream_equals_batch_across_restarts(spark, data_dir):
     assert batch.exceptAll(streamed.select(*cols)).count() == 0
 
 
+def test_acceptance_stream_equals_batch_across_restarts(spark, data_dir):
+    root = f"{data_dir}/odd"
+    payloads = spark.read.parquet(f"{root}/feed_payloads.parquet")
+    landing = tempfile.mkdtemp(prefix="landing-")
+    # Land the payloads as several files, in an order unrelated to ids, and
+    # land one file twice, as a re-sent response would be.
+    parts = payloads.withColumn("_b", F.abs(F.hash("payload_id")) % 4)
+    for b in (3, 1, 0, 2, 1):
+        parts.filter(F.col("_b") == b).drop("_b").coalesce(1).write.mode("append").parquet(landing)
+    target = tempfile.mkdtemp(prefix="accepted-")
+    ckpt = tempfile.mkdtemp(prefix="ckpt-")
+    q = ingest.stream_ingest_acceptances(spark, landing, target, ckpt, max_files_per_trigger=1)
+    ingest.run_to_end(q)
+    ingest.run_to_end(ingest.stream_ingest_acceptances(spark, landing, target, ckpt))
+    batch = loading.physical_acceptances(payloads).drop("item_pos")
+    streamed = spark.read.parquet(f"{target}/acceptances").select(*batch.columns)
+    assert batch.count() > 0
+    assert streamed.exceptAll(batch).count() == 0
+    assert batch.exceptAll(streamed).count() == 0
+
+
 def test_late_acceptances_refresh_the_stored_profile(spark, data_dir):
     from gridflow.plans import profile as prof
     from gridflow.streaming import refresh
