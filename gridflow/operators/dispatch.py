@@ -204,10 +204,21 @@ def _roll_down(df: DataFrame, side: str, sentinels, sign: float) -> DataFrame:
     return df.drop("_move")
 
 
-def minute_volumes(frame: DataFrame, firsts: DataFrame) -> DataFrame:
+def minute_volumes(frame: DataFrame, firsts: DataFrame, max_gap_minutes: int | None = None) -> DataFrame:
     """Energy (MWh) of each minute row: plan, remaining plan, bid, offer, and
-    per band, from the row and the unit's next row."""
+    per band, from the row and the unit's next row.
+
+    By default a gap between a row and the unit's next row is integrated
+    like any other step, so its whole energy is booked to the half-hour
+    where the gap starts.  With ``max_gap_minutes`` a row whose next row is
+    further away than that is treated as the unit's last row: nothing is
+    integrated across the gap.
+    """
     f = with_next_row(frame, firsts)
+    if max_gap_minutes is not None:
+        far = minutes_between("ts", "nx_ts") > F.lit(int(max_gap_minutes))
+        for c in ["nx_ts"] + ["nx_" + c for c in CARRIED]:
+            f = f.withColumn(c, F.when(far, F.lit(None)).otherwise(F.col(c)))
     h = minutes_between("ts", "nx_ts") / 60.0
     B, F_, nB, nF = F.col("B"), F.col("F"), F.col("nx_B"), F.col("nx_F")
     bv = (B + nB) / 2 * h

@@ -68,16 +68,17 @@ def prepare_inputs(levels: DataFrame, acceptances: DataFrame, pairs: DataFrame)
     return ProfileInputs(lp, ap, lad)
 
 
-def minute_volumes(inputs: ProfileInputs) -> DataFrame:
-    """Per-minute energy rows of every unit."""
+def minute_volumes(inputs: ProfileInputs, max_gap_minutes: int | None = None) -> DataFrame:
+    """Per-minute energy rows of every unit (see
+    :func:`gridflow.operators.dispatch.minute_volumes` for ``max_gap_minutes``)."""
     frame = dispatch.minute_frame(inputs.level_pieces, inputs.acc_pieces, inputs.ladder)
     firsts = dispatch.first_rows(inputs.level_pieces, inputs.acc_pieces, inputs.ladder)
-    return dispatch.minute_volumes(frame, firsts)
+    return dispatch.minute_volumes(frame, firsts, max_gap_minutes)
 
 
-def dispatch_summary(inputs: ProfileInputs) -> DataFrame:
+def dispatch_summary(inputs: ProfileInputs, max_gap_minutes: int | None = None) -> DataFrame:
     """Half-hourly volumes, band volumes and ladder means per unit."""
-    return dispatch.summarize_half_hours(minute_volumes(inputs))
+    return dispatch.summarize_half_hours(minute_volumes(inputs, max_gap_minutes))
 
 
 def balancing_profile(
@@ -88,6 +89,7 @@ def balancing_profile(
     start=None,
     end=None,
     fleet: DataFrame | None = None,
+    max_gap_minutes: int | None = None,
 ) -> DataFrame:
     """The full half-hourly profile of every unit (or of the listed ``units``
     or ``fleet`` DataFrame of unit ids).
@@ -97,7 +99,8 @@ def balancing_profile(
     integration.  Incomes and volume-weighted prices are added per band and
     side.  With ``start``/``end`` the inputs are read with a one-day margin
     and the result is trimmed to ``[start, end)``, so edge half-hours see
-    their neighbours.
+    their neighbours.  ``max_gap_minutes`` stops integration across longer
+    gaps between a unit's rows (by default gaps are bridged).
     """
     if fleet is not None:
         # A fleet is one row per unit; the semi-join keeps only its units.
@@ -122,7 +125,7 @@ def balancing_profile(
 
         levels, acceptances, pairs = window(levels), window(acceptances), window(pairs)
     inputs = prepare_inputs(levels, acceptances, pairs)
-    summary = dispatch.band_income(dispatch_summary(inputs))
+    summary = dispatch.band_income(dispatch_summary(inputs, max_gap_minutes))
     plan = segments.half_hour_plan(inputs.level_pieces)
     merged = merge_plan(summary, plan)
     if start is not None:
@@ -150,9 +153,11 @@ def merge_plan(summary: DataFrame, plan: DataFrame) -> DataFrame:
     return rows.groupBy("unit_id", "day", "ts").agg(*aggs)
 
 
-def dispatch_volumes(levels: DataFrame, acceptances: DataFrame, pairs: DataFrame) -> DataFrame:
+def dispatch_volumes(
+    levels: DataFrame, acceptances: DataFrame, pairs: DataFrame, max_gap_minutes: int | None = None
+) -> DataFrame:
     """Plan, remaining-plan, bid and offer MWh per unit and half-hour."""
-    s = dispatch_summary(prepare_inputs(levels, acceptances, pairs))
+    s = dispatch_summary(prepare_inputs(levels, acceptances, pairs), max_gap_minutes)
     return s.select("unit_id", "ts", *VOLUME_COLUMNS)
 
 

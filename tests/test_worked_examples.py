@@ -147,3 +147,28 @@ def test_flat_bid_income(spark):
     )
     assert close(row["bid_income"], -450.0)
     assert close(row["vwa_bid_price"], 15.0)
+
+
+def test_gap_is_bridged_unless_limited(spark):
+    """The plan pauses from 00:30 to 03:00 (made-up values): by default the
+    00:30 half-hour books the whole bridged gap, 100 MW for 2.5 h; with a
+    one-hour limit nothing is integrated across it."""
+    t3 = datetime(2024, 1, 1, 3, 0)
+    t330 = datetime(2024, 1, 1, 3, 30)
+    rows = [
+        (1, "PN", UNIT, 1, T0, 100.0, T30, 100.0, T0),
+        (2, "PN", UNIT, 7, t3, 100.0, t330, 100.0, T0),
+    ]
+    lv = spark.createDataFrame(rows, LEVEL_SCHEMA)
+    acc = spark.createDataFrame([], ACC_SCHEMA)
+    pr = spark.createDataFrame([], PAIR_SCHEMA)
+
+    def fpn(max_gap):
+        out = prof.dispatch_volumes(lv, acc, pr, max_gap_minutes=max_gap).collect()
+        return {r["ts"]: r["fpn_volume"] for r in out}
+
+    bridged, limited = fpn(None), fpn(60)
+    assert bridged[T0] == pytest.approx(50.0) and limited[T0] == pytest.approx(50.0)
+    assert bridged[T30] == pytest.approx(250.0)
+    assert limited[T30] == pytest.approx(0.0)
+    assert bridged[t3] == pytest.approx(50.0) and limited[t3] == pytest.approx(50.0)
