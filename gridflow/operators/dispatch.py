@@ -68,14 +68,13 @@ def minute_frame(level_pieces: DataFrame, acc_pieces: DataFrame, ladder: DataFra
         .filter(F.col("pn").isNotNull() | F.col("acc_number").isNotNull())
     )
     mel = F.when(F.col("pn").isNotNull(), F.col("mel"))
-    m = (
-        m.withColumn("mel_cap", mel)
-        .withColumn("F", cap_plan("pn", "mel_cap"))
-        .withColumn("B", cap_plan(F.col("acc_level"), F.col("mel_cap")))
-        .withColumn("D", F.col("B") - F.col("F"))
-    )
-    for c in band_columns():
-        m = m.withColumn(c, F.col("lad." + c))
+    m = m.withColumn("mel_cap", mel)
+    m = m.withColumns({
+        "F": cap_plan("pn", "mel_cap"),
+        "B": cap_plan(F.col("acc_level"), F.col("mel_cap")),
+    })
+    m = m.withColumn("D", F.col("B") - F.col("F"))
+    m = m.withColumns({c: F.col("lad." + c) for c in band_columns()})
     return _band_allocations(m).drop("_lad", "lad", "ladder", "_k", "mel_cap")
 
 
@@ -140,9 +139,11 @@ def _band_allocations(m: DataFrame) -> DataFrame:
     d = F.col("D")
     offers = _fill_bands(d, [F.col(f"offer_width_{k}") for k in K])
     bids = _fill_bands(-d, [-F.col(f"bid_width_{k}") for k in K])
+    cols = {}
     for k in K:
-        m = m.withColumn(f"eo_{k}", offers[k - 1]).withColumn(f"eb_{k}", -bids[k - 1])
-    return m
+        cols[f"eo_{k}"] = offers[k - 1]
+        cols[f"eb_{k}"] = -bids[k - 1]
+    return m.withColumns(cols)
 
 
 def with_next_row(frame: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -154,9 +155,7 @@ def with_next_row(frame: DataFrame, firsts: DataFrame) -> DataFrame:
     that small table, so gaps across midnight are bridged as within a day.
     """
     w = _unit_day_window()
-    f = frame.withColumn("nx_ts", F.lead("ts").over(w))
-    for c in CARRIED:
-        f = f.withColumn("nx_" + c, F.lead(c).over(w))
+    f = frame.withColumns({"nx_" + c: F.lead(c).over(w) for c in ["ts"] + CARRIED})
 
     first = firsts.select("unit_id", "day", F.struct("ts", *CARRIED).alias("first"))
     by_day = Window.partitionBy("unit_id").orderBy("day")
@@ -165,11 +164,10 @@ def with_next_row(frame: DataFrame, firsts: DataFrame) -> DataFrame:
     )
     f = f.join(halo, ["unit_id", "day"], "left").withColumn("_last", F.col("nx_ts").isNull())
     last = F.col("_last")
-    f = f.withColumn("nx_ts", F.when(last, F.col("next_first.ts")).otherwise(F.col("nx_ts")))
-    for c in CARRIED:
-        f = f.withColumn(
-            "nx_" + c, F.when(last, F.col("next_first." + c)).otherwise(F.col("nx_" + c))
-        )
+    f = f.withColumns({
+        "nx_" + c: F.when(last, F.col("next_first." + c)).otherwise(F.col("nx_" + c))
+        for c in ["ts"] + CARRIED
+    })
     return f.drop("next_first", "_last")
 
 
@@ -184,24 +182,23 @@ def _roll_down(df: DataFrame, side: str, sentinels, sign: float) -> DataFrame:
     is its own column, so expressions do not nest band into band.
     """
     n = len(K)
-    for k in K:
-        df = df.withColumn(f"{side}_vol_{k}", F.col(f"{side}_raw_{k}"))
+    df = df.withColumns({f"{side}_vol_{k}": F.col(f"{side}_raw_{k}") for k in K})
     for k in range(n, 1, -1):
         v_k, v_prev = F.col(f"{side}_vol_{k}"), F.col(f"{side}_vol_{k - 1}")
         price = F.col(f"{side}_price_{k}")
         unpriced = price.isNull() | price.isin(*sentinels)
-        df = df.withColumn("_move", gt(v_k * sign, F.lit(0.0)) & unpriced)
-        df = df.withColumn(
-            f"{side}_vol_{k - 1}", F.when(F.col("_move"), v_prev + v_k).otherwise(v_prev)
-        ).withColumn(f"{side}_vol_{k}", F.when(F.col("_move"), F.lit(0.0)).otherwise(v_k))
+        move = gt(v_k * sign, F.lit(0.0)) & unpriced
+        df = df.withColumns({
+            f"{side}_vol_{k - 1}": F.when(move, v_prev + v_k).otherwise(v_prev),
+            f"{side}_vol_{k}": F.when(move, F.lit(0.0)).otherwise(v_k),
+        })
     v1 = F.col(f"{side}_vol_1")
     first = gt(v1 * sign, F.lit(0.0)) & F.coalesce(
         F.col(f"{side}_price_1").isin(*sentinels), F.lit(False)
     )
-    df = df.withColumn(f"{side}_vol_1", F.when(first, F.lit(0.0)).otherwise(v1))
-    for k in K:
-        df = df.withColumn(f"{side}_vol_{k}", zero_to_null(F.col(f"{side}_vol_{k}")))
-    return df.drop("_move")
+    final = {f"{side}_vol_{k}": zero_to_null(F.col(f"{side}_vol_{k}")) for k in K}
+    final[f"{side}_vol_1"] = zero_to_null(F.when(first, F.lit(0.0)).otherwise(v1))
+    return df.withColumns(final)
 
 
 def minute_volumes(frame: DataFrame, firsts: DataFrame, max_gap_minutes: int | None = None) -> DataFrame:
@@ -217,47 +214,48 @@ def minute_volumes(frame: DataFrame, firsts: DataFrame, max_gap_minutes: int | N
     f = with_next_row(frame, firsts)
     if max_gap_minutes is not None:
         far = minutes_between("ts", "nx_ts") > F.lit(int(max_gap_minutes))
-        for c in ["nx_ts"] + ["nx_" + c for c in CARRIED]:
-            f = f.withColumn(c, F.when(far, F.lit(None)).otherwise(F.col(c)))
+        f = f.withColumns({
+            c: F.when(far, F.lit(None)).otherwise(F.col(c))
+            for c in ["nx_ts"] + ["nx_" + c for c in CARRIED]
+        })
     h = minutes_between("ts", "nx_ts") / 60.0
     B, F_, nB, nF = F.col("B"), F.col("F"), F.col("nx_B"), F.col("nx_F")
     bv = (B + nB) / 2 * h
     fv = (F_ + F.coalesce(nF, F_)) / 2 * h
-    f = f.withColumn("BV", bv).withColumn("FV", fv)
+    f = f.withColumns({"BV": bv, "FV": fv})
     up = gt(B, F_) | gt(nB, nF)
     down = lt(B, F_) | lt(nB, nF)
     x = F.col("BV") - F.col("FV")
     bv_null = F.col("BV").isNull()
     null = F.lit(None).cast("double")
-    f = f.withColumn("up", up).withColumn("down", down)
-    f = f.withColumn(
-        "offer", F.when(F.col("up") & ~bv_null, F.greatest(x, F.lit(0.0))).otherwise(null)
-    )
+    f = f.withColumns({"up": up, "down": down})
     bid_sentinel = F.coalesce(F.col("bid_price_1").isin(*BID_SENTINELS), F.lit(False))
-    f = f.withColumn(
-        "bid",
-        F.when(bid_sentinel, F.lit(0.0))
+    raw = {}
+    for k in K:
+        raw[f"offer_raw_{k}"] = (F.col(f"eo_{k}") + F.col(f"nx_eo_{k}")) / 2 * h
+        raw[f"bid_raw_{k}"] = (F.col(f"eb_{k}") + F.col(f"nx_eb_{k}")) / 2 * h
+    f = f.withColumns({
+        "offer": F.when(F.col("up") & ~bv_null, F.greatest(x, F.lit(0.0))).otherwise(null),
+        "bid": F.when(bid_sentinel, F.lit(0.0))
         .when(F.col("down") & ~bv_null, F.least(x, F.lit(0.0)))
         .otherwise(null),
-    )
-    f = f.withColumn(
-        "co",
-        F.when(bv_null & gt("FV", F.lit(0.0)), F.col("FV"))
+        "co": F.when(bv_null & gt("FV", F.lit(0.0)), F.col("FV"))
         .when(bv_null & (F.col("up") | F.col("down")), null)
         .when(F.col("up"), F.col("FV"))
         .when(F.col("down"), F.col("BV"))
         .otherwise(F.col("FV")),
-    )
-    null = F.lit(None).cast("double")
+        **raw,
+    })
+    # Negative offer energy and positive bid energy are not band volume.
+    clamp = {}
     for k in K:
-        o = (F.col(f"eo_{k}") + F.col(f"nx_eo_{k}")) / 2 * h
-        b = (F.col(f"eb_{k}") + F.col(f"nx_eb_{k}")) / 2 * h
-        f = f.withColumn(f"offer_raw_{k}", o).withColumn(f"bid_raw_{k}", b)
-        f = f.withColumn(
-            f"offer_raw_{k}", F.when(lt(f"offer_raw_{k}", F.lit(0.0)), null).otherwise(F.col(f"offer_raw_{k}"))
-        ).withColumn(
-            f"bid_raw_{k}", F.when(gt(f"bid_raw_{k}", F.lit(0.0)), null).otherwise(F.col(f"bid_raw_{k}"))
+        clamp[f"offer_raw_{k}"] = F.when(lt(f"offer_raw_{k}", F.lit(0.0)), null).otherwise(
+            F.col(f"offer_raw_{k}")
+        )
+        clamp[f"bid_raw_{k}"] = F.when(gt(f"bid_raw_{k}", F.lit(0.0)), null).otherwise(
+            F.col(f"bid_raw_{k}")
         )
+    f = f.withColumns(clamp)
     f = _roll_down(f, "offer", OFFER_SENTINELS, 1.0)
     f = _roll_down(f, "bid", BID_SENTINELS, -1.0)
     return f
@@ -291,22 +289,25 @@ def summarize_half_hours(vols: DataFrame) -> DataFrame:
 def band_income(summary: DataFrame) -> DataFrame:
     """Income per band and side (price x energy, missing as 0), the side
     totals, and the volume-weighted average price per side."""
-    s = summary
+    s = summary.withColumns({
+        f"{side}_income_{k}": F.coalesce(
+            F.col(f"{side}_price_{k}") * F.col(f"{side}_vol_{k}"), F.lit(0.0)
+        )
+        for side in ("bid", "offer")
+        for k in K
+    })
+    totals = {}
     for side in ("bid", "offer"):
-        for k in K:
-            s = s.withColumn(
-                f"{side}_income_{k}",
-                F.coalesce(F.col(f"{side}_price_{k}") * F.col(f"{side}_vol_{k}"), F.lit(0.0)),
-            )
         total = None
         for k in K:
             c = F.col(f"{side}_income_{k}")
             total = c if total is None else total + c
-        s = s.withColumn(f"{side}_income", total)
-        s = s.withColumn(
-            f"vwa_{side}_price", F.try_divide(F.col(f"{side}_income"), F.col(f"{side}_volume"))
-        )
-    return s
+        totals[f"{side}_income"] = total
+    s = s.withColumns(totals)
+    return s.withColumns({
+        f"vwa_{side}_price": F.try_divide(F.col(f"{side}_income"), F.col(f"{side}_volume"))
+        for side in ("bid", "offer")
+    })
 
 
 def band_conservation(profile: DataFrame, tolerance: float = 1e-6) -> DataFrame:
