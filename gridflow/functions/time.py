@@ -32,6 +32,21 @@ def minutes_between(start, end) -> Column:
     return F.timestamp_diff("MINUTE", _col(start), _col(end))
 
 
+def recency_key(at="ingested_at", seq="ingest_seq") -> Column:
+    """One decimal that orders rows exactly as the pair ``(at, seq)`` does.
+
+    ``max`` of a struct, or ``max_by`` with struct ordering, makes Spark fall
+    back to sort-based aggregation; a decimal keeps the aggregation
+    hash-based and partial before the shuffle.  The time counts
+    microseconds since 1970 and the sequence is shifted into ``[0, 2^64)``,
+    below the time's place value of ``10^20``.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.expr(EPOCH), _col(at).cast("timestamp_ntz"))
+    shifted = _col(seq).cast("decimal(20,0)") + F.lit("9223372036854775808").cast("decimal(20,0)")
+    place = F.lit("100000000000000000000").cast("decimal(21,0)")
+    return (micros.cast("decimal(17,0)") * place + shifted).cast("decimal(38,0)")
+
+
 def epoch_minutes(ts) -> Column:
     """Minutes since 1970-01-01 of an NTZ timestamp, as a long."""
     return F.timestamp_diff("MINUTE", F.expr(EPOCH), _col(ts))

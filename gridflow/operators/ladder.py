@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridflow.config import BAND_DEPTH
-from gridflow.functions.time import ntz_lit
+from gridflow.functions.time import ntz_lit, recency_key
 
 PAIR_KEY = ("unit_id", "from_time", "pair_number")
 
@@ -29,15 +29,13 @@ def band_columns(depth: int = BAND_DEPTH) -> list[str]:
 def latest_pairs(pairs: DataFrame) -> DataFrame:
     """One row per unit, period start and pair: the latest ingested, then the
     highest ingest sequence.  Re-sent ladders collapse map-side."""
+    # Each field is taken by the same unique key, so all come from one row;
+    # scalar values and a decimal key keep the aggregation hash-based.
+    key = recency_key()
+    fields = ("settlement_period", "from_level", "bid_price", "offer_price")
     return (
         pairs.groupBy(*PAIR_KEY)
-        .agg(
-            F.max_by(
-                F.struct("settlement_period", "from_level", "bid_price", "offer_price"),
-                F.struct("ingested_at", "ingest_seq"),
-            ).alias("p")
-        )
-        .select(*PAIR_KEY, "p.*")
+        .agg(*[F.max_by(c, key).alias(c) for c in fields])
         .withColumn("day", F.to_date("from_time"))
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridflow.functions.numbers import nan_to_null
-from gridflow.functions.time import half_hour_floor, minutes_between, ntz_lit
+from gridflow.functions.time import half_hour_floor, minutes_between, ntz_lit, recency_key
 
 LEVEL_CONTENT = (
     "record_type", "unit_id", "settlement_period",
@@ -25,8 +25,8 @@ def distinct_levels(levels: DataFrame, record_types=("PN", "MEL")) -> DataFrame:
     """One row per distinct segment content of the chosen record types.
 
     Re-read copies collapse into one row that keeps the lowest
-    ``ingest_seq`` and, as ``latest``, the newest ``(ingested_at,
-    ingest_seq)`` of the copies, which decides ties between different
+    ``ingest_seq`` and, as ``latest_key``, the newest ``(ingested_at,
+    ingest_seq)`` of the copies (see :func:`recency_key`), which decides ties between different
     segments that start at the same time.  Spark aggregates map-side before
     the shuffle, so piles of copies shrink where they are read.
     """
@@ -35,7 +35,7 @@ def distinct_levels(levels: DataFrame, record_types=("PN", "MEL")) -> DataFrame:
         .groupBy(*LEVEL_CONTENT)
         .agg(
             F.min("ingest_seq").alias("ingest_seq"),
-            F.max(F.struct("ingested_at", "ingest_seq")).alias("latest"),
+            F.max(recency_key()).alias("latest_key"),
         )
     )
 
@@ -115,7 +115,7 @@ def level_minutes(pieces: DataFrame) -> DataFrame:
     Columns: unit_id, day, ts, record_type, level, prio.
     """
     w = Window.partitionBy("unit_id", "day", "record_type").orderBy(
-        "from_time", "latest.ingested_at", "latest.ingest_seq"
+        "from_time", "latest_key"
     )
     ranked = pieces.withColumn("prio", F.row_number().over(w))
     return explode_minutes(ranked).select("unit_id", "day", "ts", "record_type", "level", "prio")

@@ -7,7 +7,7 @@ from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
-from gridflow.functions.time import settlement_period, week_from_jan1
+from gridflow.functions.time import recency_key, settlement_period, week_from_jan1
 from gridflow.operators import periods, reconcile
 from gridflow.plans import loading
 
@@ -134,3 +134,27 @@ def test_benchmark_csv_reads_day_first_local_times(spark, tmp_path):
         datetime(2020, 10, 25, 1, 0), datetime(2020, 10, 25, 0, 30),
     ]  # a lone 01:30 on the autumn day is its first occurrence: the earlier instant
     assert out[3]["expected_metered_mw"] is None and out[0]["fpn_mw"] == 10.0
+
+
+def test_recency_key_orders_like_time_then_sequence(spark):
+    # Ties in time, negative and extreme sequences, and times before 1970.
+    rows = [
+        (datetime(2021, 3, 1, 12, 0, 0, 1), 5),
+        (datetime(2021, 3, 1, 12, 0, 0, 1), -7),
+        (datetime(2021, 3, 1, 12, 0, 0, 1), 9223372036854775807),
+        (datetime(2021, 3, 1, 12, 0, 0, 2), -9223372036854775808),
+        (datetime(2021, 3, 1, 12, 0), 9223372036854775807),
+        (datetime(1969, 12, 31, 23, 59, 59), 0),
+        (datetime(1969, 12, 31, 23, 59, 59), 1),
+        (datetime(2099, 1, 1), 3),
+        (datetime(2021, 3, 1, 12, 0), 0),
+    ]
+    df = spark.createDataFrame(rows, "ingested_at timestamp_ntz, ingest_seq long")
+    got = [
+        (r.ingested_at, r.ingest_seq)
+        for r in df.orderBy(recency_key()).collect()
+    ]
+    assert got == sorted(rows)
+    top = df.agg(F.max(recency_key()).alias("k")).first()["k"]
+    best = df.filter(recency_key() == top).collect()
+    assert [(r.ingested_at, r.ingest_seq) for r in best] == [max(rows)]
