@@ -23,14 +23,13 @@ def components(links: DataFrame) -> DataFrame:
     node with a link to another.  ``links`` has two columns of long ids.
 
     Each round hangs larger neighbours, then smaller ones, on the least node
-    around, until every component is a star.  Minima are formed before rows
-    move, and every round is checkpointed."""
+    around, until every component is a star: each node hangs on one other, and
+    none of those hangs on a third.  Minima are formed before rows move, and every
+    round is checkpointed."""
     a, b = links.columns
-    links = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a <> b").distinct()
-    before = None
+    links = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a <> b")
     while True:
         links = _star(_star(links, True), False).checkpoint()
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
+        ends = links.select(F.col("a").alias("node"), F.lit(1).alias("hangs")).union(links.select("b", F.lit(0)).distinct())
+        if ends.groupBy("node").agg(F.count("*").alias("n")).where("n > 1").isEmpty():
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
-        before = now

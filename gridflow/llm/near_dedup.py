@@ -140,21 +140,21 @@ def link(met: DataFrame, sets: DataFrame, similarity: float, furthest: int) -> D
     close = met.where("node <> head").where(_distance("sketch", "head_sketch") <= furthest)
     links = confirm(close.select(F.col("head").alias("a"), F.col("node").alias("b")).distinct(), sets, similarity)
     done = -1
-    for most in (furthest // 4, furthest // 2, furthest):
+    for most in (furthest // 3, furthest):
         groups = components(links)
         of = lambda c: groups.select(F.col("node").alias(c), F.col("component").alias(f"{c}_group"))
         tagged = (
             met.where("n > 2").join(of("node"), "node", "left").join(of("head"), "head", "left")
             .withColumn("group", F.coalesce("node_group", "node")).withColumn("head_group", F.coalesce("head_group", "head"))
-            .select("band", "value", "node", "head", "sketch", "group", "head_group")
+            .select("band", "value", "node", "head", "sketch", "earlier", "group", "head_group")
         )
         # a pair in different groups has a side outside the group of the head
         outside = tagged.where("group <> head_group AND node <> head").select(
-            "band", "value", F.col("node").alias("a"), F.col("sketch").alias("sketch_a"), F.col("group").alias("group_a"))
+            "band", "value", F.col("node").alias("a"), F.col("sketch").alias("sketch_a"), F.col("earlier").alias("earlier_a"), F.col("group").alias("group_a"))
         apart = _distance("sketch_a", "sketch")
         pairs = (
             outside.join(tagged.where("node <> head"), ["band", "value"]).where("group_a <> group")
-            .where((apart > done) & (apart <= most))
+            .where((apart > done) & (apart <= most) & ~F.arrays_overlap("earlier_a", "earlier"))  # in their first common bucket
             .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
         )
         found = confirm(pairs, sets, similarity)
@@ -175,12 +175,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, ke
         .agg(F.min("key").alias("first"), F.min_by(F.struct("bands", "sketch"), F.coalesce("key", F.lit(NO_KEY))).alias("of"))
         .select("set_id", "first", "of.*").withColumn("node", F.monotonically_increasing_id()).checkpoint()
     )
-    in_bands = nodes.select("node", "first", "sketch", F.posexplode("bands").alias("band", "value"))
+    in_bands = nodes.select("node", "first", "sketch", "bands", F.posexplode("bands").alias("band", "value"))
     heads = (
         in_bands.groupBy("band", "value").agg(F.count("*").alias("n"), F.min(F.struct("first", "node", "sketch")).alias("head"))
         .where("n > 1").select("band", "value", "n", F.col("head.node").alias("head"), F.col("head.sketch").alias("head_sketch"))
     )
-    met = in_bands.drop("first").join(heads, ["band", "value"]).checkpoint()
+    met = (
+        in_bands.join(heads, ["band", "value"])
+        .select("band", "value", "n", "node", "sketch", "head", "head_sketch", F.when(F.col("n") > 2, F.expr("slice(bands, 1, band)")).alias("earlier"))
+        .checkpoint()
+    )
     sets = full_sets(docs, nodes.join(met.select("node").distinct(), "node"), words).checkpoint()
     groups = link(met, sets, similarity, sketch_distance(similarity, bands_for(similarity) * BAND_ROWS, 5))
 
