@@ -175,13 +175,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, ke
         .agg(F.min("key").alias("first"), F.min_by(F.struct("bands", "sketch"), F.coalesce("key", F.lit(NO_KEY))).alias("of"))
         .select("set_id", "first", "of.*").withColumn("node", F.monotonically_increasing_id()).checkpoint()
     )
-    in_bands = nodes.select("node", "first", "sketch", "bands", F.posexplode("bands").alias("band", "value"))
+    in_bands = nodes.select("node", "first", F.posexplode("bands").alias("band", "value"))
     heads = (
-        in_bands.groupBy("band", "value").agg(F.count("*").alias("n"), F.min(F.struct("first", "node", "sketch")).alias("head"))
-        .where("n > 1").select("band", "value", "n", F.col("head.node").alias("head"), F.col("head.sketch").alias("head_sketch"))
+        in_bands.groupBy("band", "value").agg(F.count("*").alias("n"), F.min(F.struct("first", "node")).alias("head"))
+        .where("n > 1").select("band", "value", "n", F.col("head.node").alias("head"))
     )
+    # sketches and bands join only the nodes that share a bucket
     met = (
-        in_bands.join(heads, ["band", "value"])
+        in_bands.drop("first").join(heads, ["band", "value"])
+        .join(nodes.select(F.col("node").alias("head"), F.col("sketch").alias("head_sketch")), "head")
+        .join(nodes.select("node", "sketch", "bands"), "node")
         .select("band", "value", "n", "node", "sketch", "head", "head_sketch", F.when(F.col("n") > 2, F.expr("slice(bands, 1, band)")).alias("earlier"))
         .checkpoint()
     )
