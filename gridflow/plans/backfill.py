@@ -41,22 +41,29 @@ def backfill(
     end_date,
     transport,
     target: str,
-    max_rounds: int = 3,
+    give_up_after: int = 10,
 ) -> dict:
     """Load ``feeds`` over ``[start_date, end_date]`` into tables under
-    ``target``; returns the table paths and the number of rounds run."""
+    ``target``, and request again what has no usable response until nothing
+    is missing.  Only after ``give_up_after`` rounds in a row without a new
+    usable response does the load stop early.  Returns the table paths, the
+    number of rounds run and ``missing``, the requests still unanswered."""
     payload_path = f"{target}/{T.PAYLOADS}"
     wanted = requests_for(spark, feeds, start_date, end_date)
-    rounds = 0
+    rounds = stalled = 0
+    left = None
     out = {}
-    for rounds in range(1, max_rounds + 1):
+    while True:
         if sinks.table_exists(spark, payload_path):
             done = periods.usable_periods(spark.read.parquet(payload_path))
             todo = wanted.join(done, ["feed", "settlement_date", "settlement_period"], "left_anti")
         else:
             todo = wanted
-        if todo.isEmpty():
+        before, left = left, todo.count()
+        stalled = stalled + 1 if left == before else 0
+        if not left or stalled >= give_up_after:
             break
+        rounds += 1
         # Responses are written once and read back, so the service is never
         # called again when the batch is re-read.
         stage = fresh_path(spark, f"landed-{rounds}")
@@ -75,4 +82,5 @@ def backfill(
     out = dict(out)
     out[T.PAYLOADS] = payload_path
     out["rounds"] = rounds
+    out["missing"] = todo
     return out

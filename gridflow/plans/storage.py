@@ -124,18 +124,3 @@ def materialize_view(spark: SparkSession, root: str) -> DataFrame:
     path = fresh_path(spark, "wind-view")
     sinks.materialize_view(enriched, path)
     return spark.read.parquet(path)
-
-
-def _sanitize_sql() -> str:
-    from gridflow.operators.dispatch import DISPATCH_VOLUMES_SQL
-
-    def r(c):
-        return (f"CASE WHEN {c} IS NULL OR isnan({c}) OR isinf({c}) THEN NULL "
-                f"ELSE round_even({c} * 1000, 0) / 1000 END AS {c}")
-
-    cols = ", ".join(r(c) for c in ("fpn_volume", "co_volume", "bid_volume", "offer_volume"))
-    return f"WITH dv AS ({DISPATCH_VOLUMES_SQL}) SELECT unit_id, ts, {cols} FROM dv"
-
-
-# Reference SQL (DuckDB) for the rounded volumes.
-SANITIZE_VOLUMES_SQL = _sanitize_sql()

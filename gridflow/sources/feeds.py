@@ -83,7 +83,7 @@ def parse_payloads(payloads: DataFrame, fields) -> DataFrame:
     doc = F.from_xml(F.col("body"), document_schema(fields), XML_OPTIONS)
     p = payloads.withColumn("_doc", doc)
     items = F.col("_doc.responseBody.responseList.item")
-    blank = F.col("body").isNull() | (F.trim(F.col("body")) == "")
+    blank = F.col("body").isNull() | ~F.col("body").rlike(r"\S")
     bad = F.col("_doc").isNull() | F.col(f"_doc.{CORRUPT}").isNotNull()
     reason = (
         F.when(blank, F.lit("no_body"))

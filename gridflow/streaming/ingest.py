@@ -50,9 +50,14 @@ def merge_keep_lowest(
     if not sinks.table_exists(spark, target):
         lowest(batch).write.mode("append").partitionBy(partition_col).parquet(target)
         return
-    stored = spark.read.parquet(target)
-    touched = batch.select(partition_col).distinct()
-    current = stored.join(touched, partition_col, "left_semi").select(*cols, partition_col)
+    # The batch's days as a list, so that the scan opens only their folders.
+    days = [r[0] for r in batch.select(partition_col).distinct().collect()]
+    touched = F.col(partition_col).isin([d for d in days if d is not None])
+    if None in days:
+        touched |= F.col(partition_col).isNull()
+    # The schema is given, since folders of rows without a day tell no type.
+    layout = batch.select(*cols, partition_col).schema
+    current = spark.read.schema(layout).parquet(target).where(touched)
     merged = lowest(current.unionByName(batch.select(*cols, partition_col)))
     staged = fresh_path(spark, "merge")
     merged.write.mode("overwrite").partitionBy(partition_col).parquet(staged)
