@@ -62,7 +62,7 @@ def merge_keep_lowest(
     staged = fresh_path(spark, "merge")
     merged.write.mode("overwrite").partitionBy(partition_col).parquet(staged)
     (
-        spark.read.parquet(staged)
+        spark.read.schema(layout).parquet(staged)
         .write.option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")
         .partitionBy(partition_col)
