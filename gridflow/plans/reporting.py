@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridflow.operators import fleet as fleet_ops
-from gridflow.operators import reconcile, reports, segments
+from gridflow.operators import generation, reconcile, reports, segments
 from gridflow.operators.partitioning import colocate
+from gridflow.plans import loading
 from gridflow.plans import profile as prof
 from gridflow.sources import tables as T
 
@@ -194,3 +195,8 @@ def ladder_deltas(spark: SparkSession, root: str) -> DataFrame:
     return reconcile.ladder_deltas(
         prof.balancing_profile(*_raw(spark, root)), T.read_table(spark, root, T.BID_BENCHMARK)
     )
+
+
+def fuel_mix_half_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """National generation by fuel per settlement period; re-read rows count once."""
+    return generation.half_hourly_mix(loading.purge_fuel_mix(T.read_table(spark, root, T.FUEL_MIX)))
