@@ -108,18 +108,23 @@ def _fetch_rows(transport, retries: int, backoff: float, batch_id: int):
     return run
 
 
-# Feed codes folded into request ids.
+# Feed codes folded into request ids; other feeds get one of the codes from 3 to
+# 31 by a hash of their name.
 FEED_CODES = {"PHYBMDATA": 0, "BOD": 1, "FUELINST": 2}
+MOST_ROUNDS = 1 << 16
 
 
 def request_id(feed, settlement_date, settlement_period, batch_id: int):
-    """A small deterministic id per request and load round, ordered by date,
-    period, feed and round, so later rounds sort after earlier ones."""
-    code = F.lit(3)
+    """A deterministic id per request and load round, ordered by date, period,
+    feed and round, so later rounds sort after earlier ones.  It stays under
+    2^43, which leaves room for item positions in the load sequence."""
+    if not 0 <= batch_id < MOST_ROUNDS:
+        raise ValueError(f"load round {batch_id} is not between 0 and {MOST_ROUNDS - 1}")
+    code = F.crc32(F.col(feed).cast("binary")) % 29 + 3
     for name, c in FEED_CODES.items():
         code = F.when(F.col(feed) == name, F.lit(c)).otherwise(code)
     days = F.datediff(F.col(settlement_date), F.lit("1970-01-01").cast("date")).cast("bigint")
-    return ((days * 64 + F.col(settlement_period)) * 4 + code) * 256 + F.lit(int(batch_id) % 256)
+    return ((days * 64 + F.col(settlement_period)) * 32 + code) * MOST_ROUNDS + F.lit(batch_id)
 
 
 def _ship_by_value() -> None:
