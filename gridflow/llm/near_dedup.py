@@ -1,11 +1,14 @@
 """Near-duplicate documents by MinHash bands, odd sketches and exact checks.
 
 A document is its set of word shingles.  MinHash samples of the set do two jobs.
-Grouped into bands they propose candidates: two sets that agree on a whole band
-meet in a bucket.  Folded into a parity bitmap (an odd sketch) they judge them:
-samples that two sets share cancel out in the XOR of their bitmaps, so its
-population count tells how many differ.  Pairs that pass are confirmed on the
-full sets, and links are followed to whole groups.
+The least values under many hash functions, grouped into bands, propose
+candidates: two sets that agree on a whole band meet in a bucket.  The many least
+values under one function, folded into a parity bitmap (an odd sketch), judge
+them: samples that two sets share cancel out in the XOR of their bitmaps, so its
+population count never exceeds the number of samples that differ.  A set of no
+more shingles than samples is its own sample, and then a pair ruled out is surely
+no link.  Pairs that pass are confirmed on the full sets, and links are followed
+to whole groups.
 
 Hot buckets never emit all their pairs.  Equal sets are one node from the start.
 First every node of a bucket is compared with the bucket's first document.  After
@@ -34,7 +37,8 @@ from gridflow.llm.shingles import mixed, shingle_set
 from gridflow.sources.tables import read_table
 
 BAND_ROWS = 4
-SKETCH_WORDS = 4  # of 64 bits each
+SKETCH_WORDS = 8  # of 64 bits each
+SKETCH_SAMPLES = 512
 # Chance that two sets at the very threshold share no band.
 MISS = 1e-8
 NO_KEY = -(1 << 63)
@@ -44,13 +48,23 @@ def bands_for(similarity: float) -> int:
     return math.ceil(math.log(MISS) / math.log(1 - similarity**BAND_ROWS))
 
 
-def sketch_distance(similarity: float, samples: int, sigmas: float) -> int:
-    """Odd bits between the sketches of two sets with this similarity, at most,
-    but for a deviation by more than so many sigmas."""
-    differ = samples * (1 - similarity) + sigmas * math.sqrt(samples * similarity * (1 - similarity))
+def odd_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Parities of the least hashes of a sorted set, dealt over the bitmap."""
     bits = 64 * SKETCH_WORDS
-    odd = bits / 2 * (1 - (1 - 2 / bits) ** (2 * differ))
-    return math.ceil(odd + sigmas / 2 * math.sqrt(odd / 4))
+    dealt = (mixed(shingles[:SKETCH_SAMPLES]) % np.uint64(bits)).astype(np.int64)
+    return np.packbits((np.bincount(dealt, minlength=bits) & 1).astype(np.uint8)).view(np.int64)
+
+
+def most_odd_bits(a: Column, b: Column, similarity: float, sigmas: float = 5) -> Column:
+    """Odd bits between the sketches of two similar sets of these sizes, at most.
+    For sets of more shingles than samples a deviation by more than so many
+    sigmas is left out; sets of too different sizes get null."""
+    percent, k = round(100 * similarity), SKETCH_SAMPLES
+    small, big = F.least(a, b), F.greatest(a, b)
+    whole = F.floor((100 - percent) * (a + b) / (100 + percent))
+    share = percent * (a + b) / (100 + percent) / big  # of the larger set's samples that both have
+    sampled = k + F.least(small, F.lit(k)) - 2 * (k * share - sigmas * F.sqrt(k * share * (1 - share)))
+    return F.when(100 * small >= percent * big, F.when(big <= k, whole).otherwise(F.ceil(sampled)))
 
 
 def min_samples(shingles: np.ndarray, samples: int) -> np.ndarray:
@@ -86,10 +100,7 @@ def describe(docs: DataFrame, words: int, similarity: float, text: str = "text")
             return 0, None, None, None
         least = min_samples(s, bands * BAND_ROWS).astype(np.uint64)
         numbered = mixed(least + (np.arange(len(least), dtype=np.uint64) << np.uint64(32)))
-        bits = np.bincount((numbered % np.uint64(64 * SKETCH_WORDS)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
-        return (len(s), set_name(s),
-                mixed(numbered.reshape(bands, BAND_ROWS).sum(axis=1, dtype=np.uint64)).view(np.int64),
-                np.packbits(bits.astype(np.uint8)).view(np.int64))
+        return (len(s), set_name(s), mixed(numbered.reshape(bands, BAND_ROWS).sum(axis=1, dtype=np.uint64)).view(np.int64), odd_sketch(s))
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -134,28 +145,27 @@ def confirm(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "set_a", "set_b").mapInPandas(run, "a long, b long")
 
 
-def link(met: DataFrame, sets: DataFrame, similarity: float, furthest: int) -> DataFrame:
+def link(met: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """``node`` and ``component`` of every node that has a link.  ``met`` has a
-    row for each node in each shared bucket, with the bucket's head."""
-    close = met.where("node <> head").where(_distance("sketch", "head_sketch") <= furthest)
-    links = confirm(close.select(F.col("head").alias("a"), F.col("node").alias("b")).distinct(), sets, similarity)
-    done = -1
-    for most in (furthest // 3, furthest):
+    row for each node in each shared bucket, with the bucket's head and whether
+    the two are ``close``."""
+    links = confirm(met.where("close").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct(), sets, similarity)
+    done = -1.0
+    for most in (0.5, 0.7, 1.0):
         groups = components(links)
         of = lambda c: groups.select(F.col("node").alias(c), F.col("component").alias(f"{c}_group"))
         tagged = (
             met.where("n > 2").join(of("node"), "node", "left").join(of("head"), "head", "left")
             .withColumn("group", F.coalesce("node_group", "node")).withColumn("head_group", F.coalesce("head_group", "head"))
-            .select("band", "value", "node", "head", "sketch", "earlier", "group", "head_group")
+            .where("node <> head").select("band", "value", "node", "size", "sketch", "earlier", "group", "head_group")
         )
         # a pair in different groups has a side outside the group of the head
-        outside = tagged.where("group <> head_group AND node <> head").select(
-            "band", "value", F.col("node").alias("a"), F.col("sketch").alias("sketch_a"), F.col("earlier").alias("earlier_a"), F.col("group").alias("group_a"))
-        apart = _distance("sketch_a", "sketch")
+        outside = tagged.where("group <> head_group").select("band", "value", *(F.col(c).alias(f"{c}_a") for c in ("node", "size", "sketch", "earlier", "group")))
+        apart, limit = _distance("sketch_a", "sketch"), most_odd_bits(F.col("size_a"), F.col("size"), similarity)
         pairs = (
-            outside.join(tagged.where("node <> head"), ["band", "value"]).where("group_a <> group")
-            .where((apart > done) & (apart <= most) & ~F.arrays_overlap("earlier_a", "earlier"))  # in their first common bucket
-            .select(F.least("a", "node").alias("a"), F.greatest("a", "node").alias("b")).distinct()
+            outside.join(tagged, ["band", "value"]).where("group_a <> group")
+            .where((apart > done * limit) & (apart <= most * limit) & ~F.arrays_overlap("earlier_a", "earlier"))  # in their first common bucket
+            .select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b")).distinct()
         )
         found = confirm(pairs, sets, similarity)
         links = groups.select(F.col("component").alias("a"), F.col("node").alias("b")).union(found).checkpoint()
@@ -172,7 +182,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, ke
     described = describe(docs.withColumn("text_hash", F.xxhash64("text")), words, similarity).checkpoint()
     nodes = (
         described.where("n_shingles > 0").groupBy("set_id")
-        .agg(F.min("key").alias("first"), F.min_by(F.struct("bands", "sketch"), F.coalesce("key", F.lit(NO_KEY))).alias("of"))
+        .agg(F.min("key").alias("first"), F.min_by(F.struct("bands", "sketch", F.col("n_shingles").alias("size")), F.coalesce("key", F.lit(NO_KEY))).alias("of"))
         .select("set_id", "first", "of.*").withColumn("node", F.monotonically_increasing_id()).checkpoint()
     )
     in_bands = nodes.select("node", "first", F.posexplode("bands").alias("band", "value"))
@@ -181,15 +191,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, ke
         .where("n > 1").select("band", "value", "n", F.col("head.node").alias("head"))
     )
     # sketches and bands join only the nodes that share a bucket
+    close = _distance("sketch", "head_sketch") <= most_odd_bits(F.col("size"), F.col("head_size"), similarity)
+    crowded = lambda c: F.when(F.col("n") > 2, c)
     met = (
         in_bands.drop("first").join(heads, ["band", "value"])
-        .join(nodes.select(F.col("node").alias("head"), F.col("sketch").alias("head_sketch")), "head")
-        .join(nodes.select("node", "sketch", "bands"), "node")
-        .select("band", "value", "n", "node", "sketch", "head", "head_sketch", F.when(F.col("n") > 2, F.expr("slice(bands, 1, band)")).alias("earlier"))
+        .join(nodes.select(F.col("node").alias("head"), F.col("sketch").alias("head_sketch"), F.col("size").alias("head_size")), "head")
+        .join(nodes.select("node", "size", "sketch", "bands"), "node")
+        .select("band", "value", "n", "node", "size", "head", (close & (F.col("node") != F.col("head"))).alias("close"),
+                crowded(F.col("sketch")).alias("sketch"), crowded(F.expr("slice(bands, 1, band)")).alias("earlier"))
         .checkpoint()
     )
     sets = full_sets(docs, nodes.join(met.select("node").distinct(), "node"), words).checkpoint()
-    groups = link(met, sets, similarity, sketch_distance(similarity, bands_for(similarity) * BAND_ROWS, 5))
+    groups = link(met, sets, similarity)
 
     grouped = nodes.select("set_id", "first", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = grouped.groupBy("component").agg(F.min("first").alias("component_id"))

@@ -2,6 +2,9 @@
 
 import random
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from gridflow.llm import near_dedup
 from gridflow.llm.graph import components
 
@@ -65,3 +68,17 @@ def test_components_of_long_chains(spark):
     chain = [(i, i + 1) for i in range(0, 60)] + [(100, 90), (90, 95), (7, 7)]
     got = dict(components(spark.createDataFrame(chain, "a long, b long")).collect())
     assert got == {**{i: 0 for i in range(61)}, 90: 90, 95: 90, 100: 90}
+
+
+def test_sketches_rule_out_no_link(spark):
+    """Pairs at the very threshold, of short sets and of sets larger than a sample."""
+    r, rows = np.random.default_rng(5), []
+    for shared, more_a, more_b in [(85, 15, 0), (850, 75, 75), (136, 12, 12), (8500, 1500, 0), (17000, 1500, 1500), (510, 90, 0)] * 40:
+        h = r.integers(0, 1 << 63, shared + more_a + more_b, np.uint64)
+        a, b = np.sort(h[:shared + more_a]), np.sort(np.concatenate([h[:shared], h[shared + more_a:]]))
+        odd = int(np.bitwise_count((near_dedup.odd_sketch(a) ^ near_dedup.odd_sketch(b)).view(np.uint64)).sum())
+        rows.append((len(a), len(b), odd))
+    pairs = spark.createDataFrame(rows, "a long, b long, odd long")
+    limit = near_dedup.most_odd_bits(pairs.a, pairs.b, 0.85)
+    assert pairs.where(F.coalesce(pairs.odd > limit, F.lit(True))).count() == 0
+    assert pairs.where((pairs.a == pairs.b) & (limit > 160)).count() == 0  # unrelated sketches differ in 256
