@@ -12,7 +12,7 @@ def _star(links: DataFrame, larger: bool) -> DataFrame:
     if larger:
         both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
-        return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b").distinct()
+        return both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b")
     least = links.groupBy("a").agg(F.min("b").alias("low"))
     tied = links.join(least, "a")
     return tied.select(F.col("b").alias("a"), F.col("low").alias("b")).union(least.select("a", F.col("low").alias("b"))).where("a <> b").distinct()
@@ -30,6 +30,6 @@ def components(links: DataFrame) -> DataFrame:
     links = links.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).where("a <> b")
     while True:
         links = _star(_star(links, True), False).checkpoint()
-        ends = links.select(F.col("a").alias("node"), F.lit(1).alias("hangs")).union(links.select("b", F.lit(0)).distinct())
-        if ends.groupBy("node").agg(F.count("*").alias("n")).where("n > 1").isEmpty():
+        ends = links.select(F.col("a").alias("node"), F.lit(1).alias("hangs"), F.lit(0).alias("holds")).union(links.select("b", F.lit(0), F.lit(1)))
+        if ends.groupBy("node").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds")).where("hangs + holds > 1").isEmpty():
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())

@@ -111,8 +111,16 @@ def describe(docs: DataFrame, words: int, similarity: float, text: str = "text")
                                             "n_shingles long, set_id string, bands array<long>, sketch array<long>"]))
 
 
-def _distance(a: str, b: str) -> Column:
-    return sum((F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(1, SKETCH_WORDS)), F.bit_count(F.col(a)[0].bitwiseXOR(F.col(b)[0])))
+def _distance(a: Column, b: Column) -> Column:
+    return sum((F.bit_count(a[f"w{i}"].bitwiseXOR(b[f"w{i}"])) for i in range(1, SKETCH_WORDS)), F.bit_count(a["w0"].bitwiseXOR(b["w0"])))
+
+
+def reach(size: Column, similarity: float, sigmas: float = 5) -> Column:
+    """Half of ``most_odd_bits``: the sum for two sets is never below it, and
+    quick to compare."""
+    percent, k = round(100 * similarity), SKETCH_SAMPLES
+    sampled = k * (1 - similarity) + sigmas * math.sqrt(k * similarity * (1 - similarity)) + 1
+    return F.when(100 * size <= percent * k, (100 - percent) * size / (100 + percent) + 0.001).otherwise(sampled)
 
 
 def full_sets(docs: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
@@ -151,22 +159,26 @@ def link(met: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     the two are ``close``."""
     links = confirm(met.where("close").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct(), sets, similarity)
     done = -1.0
-    for most in (0.5, 0.7, 1.0):
+    for most in (0.7, 1.0):
         groups = components(links)
         of = lambda c: groups.select(F.col("node").alias(c), F.col("component").alias(f"{c}_group"))
         tagged = (
             met.where("n > 2").join(of("node"), "node", "left").join(of("head"), "head", "left")
             .withColumn("group", F.coalesce("node_group", "node")).withColumn("head_group", F.coalesce("head_group", "head"))
-            .where("node <> head").select("band", "value", "node", "size", "sketch", "earlier", "group", "head_group")
+            .where("node <> head").select("band", "value", "node", "size", "reach", "sketch", "earlier", "group", "head_group")
         )
         # a pair in different groups has a side outside the group of the head
-        outside = tagged.where("group <> head_group").select("band", "value", *(F.col(c).alias(f"{c}_a") for c in ("node", "size", "sketch", "earlier", "group")))
-        apart, limit = _distance("sketch_a", "sketch"), most_odd_bits(F.col("size_a"), F.col("size"), similarity)
-        pairs = (
+        outside = tagged.where("group <> head_group").select("band", "value", *(F.col(c).alias(f"{c}_a") for c in ("node", "size", "reach", "sketch", "earlier", "group")))
+        apart = _distance(F.col("sketch_a"), F.col("sketch"))
+        both = F.col("reach_a") + F.col("reach")
+        # the join's condition stays short, so that the JVM compiles it
+        met_first = (
             outside.join(tagged, ["band", "value"]).where("group_a <> group")
-            .where((apart > done * limit) & (apart <= most * limit) & ~F.arrays_overlap("earlier_a", "earlier"))  # in their first common bucket
-            .select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b")).distinct()
+            .where((apart <= most * both) & (apart > done * both) & ~F.arrays_overlap("earlier_a", "earlier"))  # in their first common bucket
+            .select(F.least("node_a", "node").alias("a"), F.greatest("node_a", "node").alias("b"), F.least("size_a", "size").alias("small"), F.greatest("size_a", "size").alias("big"), apart.alias("apart"))
+            .distinct().checkpoint()
         )
+        pairs = met_first.where(F.col("apart") <= most_odd_bits(F.col("small"), F.col("big"), similarity)).select("a", "b")
         found = confirm(pairs, sets, similarity)
         links = groups.select(F.col("component").alias("a"), F.col("node").alias("b")).union(found).checkpoint()
         done = most
@@ -182,7 +194,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, ke
     described = describe(docs.withColumn("text_hash", F.xxhash64("text")), words, similarity).checkpoint()
     nodes = (
         described.where("n_shingles > 0").groupBy("set_id")
-        .agg(F.min("key").alias("first"), F.min_by(F.struct("bands", "sketch", F.col("n_shingles").alias("size")), F.coalesce("key", F.lit(NO_KEY))).alias("of"))
+        .agg(F.min("key").alias("first"), F.min_by(F.struct("bands", F.struct(*(F.col("sketch")[i].alias(f"w{i}") for i in range(SKETCH_WORDS))).alias("sketch"), F.col("n_shingles").alias("size")), F.coalesce("key", F.lit(NO_KEY))).alias("of"))
         .select("set_id", "first", "of.*").withColumn("node", F.monotonically_increasing_id()).checkpoint()
     )
     in_bands = nodes.select("node", "first", F.posexplode("bands").alias("band", "value"))
@@ -191,17 +203,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, ke
         .where("n > 1").select("band", "value", "n", F.col("head.node").alias("head"))
     )
     # sketches and bands join only the nodes that share a bucket
-    close = _distance("sketch", "head_sketch") <= most_odd_bits(F.col("size"), F.col("head_size"), similarity)
+    close = _distance(F.col("sketch"), F.col("head_sketch")) <= most_odd_bits(F.col("size"), F.col("head_size"), similarity)
     crowded = lambda c: F.when(F.col("n") > 2, c)
     met = (
         in_bands.drop("first").join(heads, ["band", "value"])
         .join(nodes.select(F.col("node").alias("head"), F.col("sketch").alias("head_sketch"), F.col("size").alias("head_size")), "head")
         .join(nodes.select("node", "size", "sketch", "bands"), "node")
         .select("band", "value", "n", "node", "size", "head", (close & (F.col("node") != F.col("head"))).alias("close"),
-                crowded(F.col("sketch")).alias("sketch"), crowded(F.expr("slice(bands, 1, band)")).alias("earlier"))
+                crowded(reach(F.col("size"), similarity)).alias("reach"), crowded(F.col("sketch")).alias("sketch"), crowded(F.expr("slice(bands, 1, band)")).alias("earlier"))
         .checkpoint()
     )
-    sets = full_sets(docs, nodes.join(met.select("node").distinct(), "node"), words).checkpoint()
+    compared = met.where("close").select(F.explode(F.array("node", "head")).alias("node")).union(met.where("n > 2").select("node")).distinct()
+    sets = full_sets(docs, nodes.join(compared, "node"), words).checkpoint()
     groups = link(met, sets, similarity)
 
     grouped = nodes.select("set_id", "first", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))

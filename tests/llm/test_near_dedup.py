@@ -82,3 +82,4 @@ def test_sketches_rule_out_no_link(spark):
     limit = near_dedup.most_odd_bits(pairs.a, pairs.b, 0.85)
     assert pairs.where(F.coalesce(pairs.odd > limit, F.lit(True))).count() == 0
     assert pairs.where((pairs.a == pairs.b) & (limit > 160)).count() == 0  # unrelated sketches differ in 256
+    assert pairs.where(limit > near_dedup.reach(pairs.a, 0.85) + near_dedup.reach(pairs.b, 0.85)).count() == 0
