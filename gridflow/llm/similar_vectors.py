@@ -3,10 +3,12 @@
 Every vector keeps a short list of near neighbours.  Lists start from rows that
 lie side by side in several projected orders.  Then neighbours of neighbours meet:
 every vector sends itself to those it is linked with, and all that meet there are
-compared.  Links at or above the threshold join vectors into groups.  An audit
-compares a bounded sample with all rows; rounds go on until the groups hold every
-link of the sample.  Lists full of links are too short to count them, so at the
-end they are enlarged to all members of the group, in blocks.
+compared.  Links at or above the threshold join vectors into groups.  A list full
+of links has room for as many neighbours below the threshold, so that a dense group
+still meets what lies around it, and rows that links join where they meet are tied
+for good, whatever the lists keep.  An audit compares a bounded sample with all rows;
+rounds go on until the groups hold every link of the sample.  Lists are too short to
+count links, so these are counted at the end among all members of a group, in blocks.
 
 Defined results: vectors that are null, zero, hold null or non-finite components
 or have an uncommon length link with nothing; equal vectors are one node with a
@@ -34,18 +36,34 @@ AUDITED = 256
 BLOCK = 64
 MOST_BLOCKS = 32
 PAIR = "a long, b long, score double"
+# The score of a pair that links join, directly or through others; above any cosine.
+TIE = 2.0
 
 
-def _best(x: np.ndarray, nodes: np.ndarray, keep: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each row's nearest others among rows that have met."""
-    s = x @ x.T
-    s[nodes[:, None] == nodes] = -2
+def _nearest(s: np.ndarray, nodes: np.ndarray, keep: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's nearest others by a matrix of scores."""
     keep = min(keep, len(nodes) - 1)
     at = np.argpartition(-s, keep - 1, axis=1)[:, :keep] if keep > 0 else np.zeros((len(nodes), 0), int)
     return np.repeat(nodes, keep), nodes[at].ravel(), np.take_along_axis(s, at, 1).ravel()
 
 
-def _meet(rows: DataFrame, keep: int, by_place: bool) -> DataFrame:
+def _compare(x: np.ndarray, nodes: np.ndarray, keep: int, threshold: float) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Pairs among rows that have met: each row's nearest others, its nearest below
+    the threshold, and a tie to the least node that links lead to."""
+    s = x @ x.T
+    s[nodes[:, None] == nodes] = -2
+    found = [_nearest(s, nodes, keep)]
+    linked = s >= threshold
+    if linked.any():
+        found.append(_nearest(np.where(linked, -2, s), nodes, keep))
+        least, before = nodes, None
+        while before is None or (least != before).any():
+            before, least = least, np.minimum(least, np.where(linked, least, nodes.max()).min(axis=1))
+        found.append((nodes, least, np.where(least < nodes, TIE, -2)))
+    return found
+
+
+def _meet(rows: DataFrame, keep: int, by_place: bool, threshold: float) -> DataFrame:
     """Compare rows that stand together: runs of neighbouring places, or equal
     places cut into runs."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -54,7 +72,7 @@ def _meet(rows: DataFrame, keep: int, by_place: bool) -> DataFrame:
             cuts = np.arange(0, len(frame), RUN)
             if not by_place:
                 cuts = np.union1d(cuts, np.flatnonzero(np.diff(place, prepend=place[0] - 1)))
-            found = [_best(x[a:b], nodes[a:b], keep) for a, b in zip(cuts, [*cuts[1:], len(frame)]) if b - a > 1]
+            found = [f for a, b in zip(cuts, [*cuts[1:], len(frame)]) if b - a > 1 for f in _compare(x[a:b], nodes[a:b], keep, threshold)]
             if found:
                 a, b, score = map(np.concatenate, zip(*found))
                 yield pd.DataFrame({"a": a, "b": b, "score": score})[score > -2]
@@ -62,12 +80,17 @@ def _meet(rows: DataFrame, keep: int, by_place: bool) -> DataFrame:
     return rows.mapInPandas(run, PAIR)
 
 
-def _lists(pairs: DataFrame) -> DataFrame:
-    near = Window.partitionBy("a").orderBy(F.desc("score"), "b")
-    return pairs.distinct().withColumn("n", F.row_number().over(near)).where(F.col("n") <= NEIGHBOURS).drop("n")
+def _lists(pairs: DataFrame, threshold: float) -> DataFrame:
+    """Every node's nearest links, its nearest others, and all of its ties."""
+    near = Window.partitionBy("a", F.col("score") >= threshold, F.col("score") == TIE).orderBy(F.desc("score"), "b")
+    return pairs.distinct().withColumn("n", F.row_number().over(near)).where((F.col("n") <= NEIGHBOURS) | (F.col("score") == TIE)).drop("n")
+
+
+def _ties(pairs: DataFrame) -> DataFrame:
+    return pairs.toDF("a", "b").withColumn("score", F.lit(TIE))
 
 
-def _side_by_side(nodes: DataFrame, rows: int, seed: int) -> DataFrame:
+def _side_by_side(nodes: DataFrame, rows: int, seed: int, threshold: float) -> DataFrame:
     """First neighbours: rows next to each other in orders by the signs of random
     projections, then by one more projection."""
     bits = max(0, int(np.log2(max(rows, 1) / RUN)) + 1)
@@ -81,23 +104,22 @@ def _side_by_side(nodes: DataFrame, rows: int, seed: int) -> DataFrame:
                 yield frame.assign(place=i * 2.0**bits + (y[:, 1:] > 0) @ 2.0 ** np.arange(bits) + 1 / (1 + np.exp(-4 * y[:, 0])))
 
     placed = nodes.select("node", "unit").mapInPandas(place, "node long, unit array<double>, place double")
-    return _meet(placed.repartitionByRange("place").sortWithinPartitions("place"), NEIGHBOURS, True)
+    return _meet(placed.repartitionByRange("place").sortWithinPartitions("place"), NEIGHBOURS, True, threshold)
 
 
-def _through_neighbours(nodes: DataFrame, lists: DataFrame) -> DataFrame:
+def _through_neighbours(nodes: DataFrame, lists: DataFrame, threshold: float) -> DataFrame:
     """Neighbours of neighbours: all that are linked with one node meet there."""
+    lists = lists.where(F.col("score") < TIE)
     ends = lists.select(F.col("a").alias("node"), F.col("b").alias("place")).union(lists.select("b", "a")).union(lists.select("a", "a")).distinct()
     sent = ends.join(nodes.select("node", "unit"), "node")
-    return _meet(sent.repartition("place").sortWithinPartitions("place", "node"), 3, False)
+    return _meet(sent.repartition("place").sortWithinPartitions("place", "node"), 3, False, threshold)
 
 
-def _audit(nodes: DataFrame, groups: DataFrame, threshold: float) -> bool:
-    """Whether the groups hold every link of a sample of at most ``AUDITED``
-    vectors, compared with all rows."""
-    sample = nodes.orderBy(F.xxhash64("node")).limit(AUDITED).select("node", "unit").toPandas()
-    if sample.empty:
-        return True
-    own, x = sample["node"].to_numpy(), matrix(sample["unit"])
+def _missed(nodes: DataFrame, groups: DataFrame, seed: int, threshold: float) -> DataFrame:
+    """The links between groups that a sample of at most ``AUDITED`` vectors has,
+    compared with all rows."""
+    sample = nodes.orderBy(F.xxhash64("node", F.lit(seed))).limit(AUDITED).select("node", "unit").toPandas()
+    own, x = sample["node"].to_numpy(), matrix(sample["unit"]) if len(sample) else None
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -106,7 +128,7 @@ def _audit(nodes: DataFrame, groups: DataFrame, threshold: float) -> bool:
 
     links = nodes.select("node", "unit").mapInPandas(run, "a long, b long")
     of = lambda c: groups.select(F.col("node").alias(c), F.col("component").alias(f"{c}_group"))
-    return links.join(of("a"), "a", "left").join(of("b"), "b", "left").where("a_group IS NULL OR b_group IS NULL OR a_group <> b_group").isEmpty()
+    return links.join(of("a"), "a", "left").join(of("b"), "b", "left").where("a_group IS NULL OR b_group IS NULL OR a_group <> b_group").select("a", "b")
 
 
 def _count_links(nodes: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
@@ -143,15 +165,17 @@ def linked_vectors(table: DataFrame, threshold: float = 0.9, key: str = "vec_id"
         .mapInPandas(scale, "first long, copies long, of long, node long, unit array<double>").checkpoint()
     )
     rows = nodes.count()
-    lists = _lists(_side_by_side(nodes, rows, 0)).checkpoint()
+    lists = _lists(_side_by_side(nodes, rows, 0, threshold), threshold).checkpoint()
     seed = 0
     while True:
-        lists = _lists(lists.union(_through_neighbours(nodes, lists))).checkpoint()
+        lists = _lists(lists.union(_through_neighbours(nodes, lists, threshold)), threshold).checkpoint()
         groups = components(lists.where(F.col("score") >= threshold).select("a", "b")).checkpoint()
-        if _audit(nodes, groups, threshold):
+        missed = _missed(nodes, groups, seed, threshold).checkpoint()
+        if missed.isEmpty():
             break
         seed += 1
-        lists = _lists(lists.union(_side_by_side(nodes, rows, seed))).checkpoint()
+        known = lists.where(F.col("score") < TIE).union(_ties(groups)).union(_ties(missed))
+        lists = _lists(known.union(_side_by_side(nodes, rows, seed, threshold)), threshold).checkpoint()
 
     links = _count_links(nodes, groups, threshold)
     named = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")).join(links, "node", "left")

@@ -44,8 +44,7 @@ def test_nearest(spark):
     assert neighbours.nearest(table(spark, x[:0]), F.col("vec_id") == 0).count() == 0
 
 
-def test_groups(spark):
-    x = made_up()
+def groups_match(spark, x):
     got = similar_vectors.linked_vectors(table(spark, x)).toPandas().set_index("vec_id").sort_index()
     linked = cosines(x) >= 0.9
     np.fill_diagonal(linked, False)
@@ -60,3 +59,17 @@ def test_groups(spark):
     assert (own.component_id.to_numpy() == reach).all() and (own.kept == (own.index == own.component_id)).all()
     odd = got.loc[9001:]
     assert len(odd) == len(ODD) and (odd.n_links == 0).all() and odd.kept.all()
+    return own
+
+
+def test_groups(spark):
+    groups_match(spark, made_up())
+
+
+def test_dense_groups_with_links_between_them(spark):
+    r = np.random.default_rng(2)
+    a, b = np.linalg.qr(r.standard_normal((16, 2)))[0].T
+    x = np.repeat([a, 0.93 * a + 0.3676 * b], 20, axis=0) + 0.015 * r.standard_normal((40, 16))
+    s = cosines(x)
+    assert s[:20, :20].min() > 0.98 and 0.9 < s[:20, 20:].min() and s[:20, 20:].max() < 0.96
+    assert (groups_match(spark, x.astype(np.float32)).component_id == 0).all()
