@@ -6,9 +6,11 @@ every vector sends itself to those it is linked with, and all that meet there ar
 compared.  Links at or above the threshold join vectors into groups.  A list full
 of links has room for as many neighbours below the threshold, so that a dense group
 still meets what lies around it, and rows that links join where they meet are tied
-for good, whatever the lists keep.  An audit compares a bounded sample with all rows;
-rounds go on until the groups hold every link of the sample.  Lists are too short to
-count links, so these are counted at the end among all members of a group, in blocks.
+for good, whatever the lists keep.  Every round takes fresh orders, enough of them for
+nearly every link to meet however many rows there are, and so puts all links to the
+test, rare ones too.  Rounds go on until one joins no groups and a bounded sample,
+compared with all rows, has no link that the groups lack.  Lists are too short to count
+links, so these are counted at the end among all members of a group, in blocks.
 
 Defined results: vectors that are null, zero, hold null or non-finite components
 or have an uncommon length link with nothing; equal vectors are one node with a
@@ -30,7 +32,10 @@ from gridflow.llm.vectors import matrix, unit, usable
 from gridflow.sources.tables import read_table
 
 NEIGHBOURS = 8
-ORDERS = 10
+# The chance that a pair at the threshold may miss each other in all orders of a round,
+# and the share of pairs with equal signs that the borders of runs leave together.
+MISSED = 0.01
+TOGETHER = 0.8
 RUN = 96
 AUDITED = 256
 BLOCK = 64
@@ -90,15 +95,22 @@ def _ties(pairs: DataFrame) -> DataFrame:
     return pairs.toDF("a", "b").withColumn("score", F.lit(TIE))
 
 
+def _orders(bits: int, threshold: float) -> int:
+    """How many orders by so many signs a round needs."""
+    equal_signs = (1 - np.arccos(np.clip(threshold, -1, 1)) / np.pi) ** bits
+    return max(10, int(np.ceil(np.log(MISSED) / np.log1p(-TOGETHER * equal_signs))))
+
+
 def _side_by_side(nodes: DataFrame, rows: int, seed: int, threshold: float) -> DataFrame:
     """First neighbours: rows next to each other in orders by the signs of random
     projections, then by one more projection."""
     bits = max(0, int(np.log2(max(rows, 1) / RUN)) + 1)
+    orders = _orders(bits, threshold)
 
     def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             x = matrix(frame["unit"])
-            plane = np.random.default_rng(seed).standard_normal((ORDERS, x.shape[1], bits + 1))
+            plane = np.random.default_rng(seed).standard_normal((orders, x.shape[1], bits + 1))
             for i, p in enumerate(plane):
                 y = x @ p
                 yield frame.assign(place=i * 2.0**bits + (y[:, 1:] > 0) @ 2.0 ** np.arange(bits) + 1 / (1 + np.exp(-4 * y[:, 0])))
@@ -165,17 +177,18 @@ def linked_vectors(table: DataFrame, threshold: float = 0.9, key: str = "vec_id"
         .mapInPandas(scale, "first long, copies long, of long, node long, unit array<double>").checkpoint()
     )
     rows = nodes.count()
-    lists = _lists(_side_by_side(nodes, rows, 0, threshold), threshold).checkpoint()
-    seed = 0
+    known, joined, seed = None, 0, 0
     while True:
+        met = _side_by_side(nodes, rows, seed, threshold)
+        lists = _lists(known.union(met) if known else met, threshold).checkpoint()
         lists = _lists(lists.union(_through_neighbours(nodes, lists, threshold)), threshold).checkpoint()
         groups = components(lists.where(F.col("score") >= threshold).select("a", "b")).checkpoint()
         missed = _missed(nodes, groups, seed, threshold).checkpoint()
-        if missed.isEmpty():
+        before, joined = joined, groups.where("node <> component").count()
+        if joined == before and missed.isEmpty():
             break
         seed += 1
         known = lists.where(F.col("score") < TIE).union(_ties(groups)).union(_ties(missed))
-        lists = _lists(known.union(_side_by_side(nodes, rows, seed, threshold)), threshold).checkpoint()
 
     links = _count_links(nodes, groups, threshold)
     named = nodes.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")).join(links, "node", "left")

@@ -1,6 +1,7 @@
 """Searches and groups are held against brute force over all pairs."""
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from gridflow.llm import neighbours, similar_vectors
@@ -73,3 +74,21 @@ def test_dense_groups_with_links_between_them(spark):
     s = cosines(x)
     assert s[:20, :20].min() > 0.98 and 0.9 < s[:20, 20:].min() and s[:20, 20:].max() < 0.96
     assert (groups_match(spark, x.astype(np.float32)).component_id == 0).all()
+
+
+def test_rare_pairs_in_a_larger_table(spark, tmp_path):
+    r = np.random.default_rng(3)
+    x = r.standard_normal((20_000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    aside = r.standard_normal((200, 64))
+    aside -= (aside * x[:200]).sum(axis=1, keepdims=True) * x[:200]
+    x[-200:] = 0.905 * x[:200] + np.sqrt(1 - 0.905**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    pd.DataFrame({"vec_id": range(len(x)), "embedding": list(x)}).to_parquet(tmp_path / "vectors.parquet")
+    got = similar_vectors.linked_vectors(spark.read.parquet(str(tmp_path / "vectors.parquet"))).where("n_links > 0").toPandas()
+    assert len(got) == 400 and (got.component_id == got.vec_id % 19_800).all()
+
+
+def test_orders_grow_with_the_table():
+    for bits in (6, 10, 14, 24):
+        meet = similar_vectors.TOGETHER * (1 - np.arccos(0.9) / np.pi) ** bits
+        assert (1 - meet) ** similar_vectors._orders(bits, 0.9) <= 0.01
