@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridflow.config import ensure_checkpoint_dir
@@ -38,8 +38,11 @@ MISSED = 0.01
 TOGETHER = 0.8
 RUN = 96
 AUDITED = 256
+# A group is cut into blocks of BLOCK rows while BLOCKS are enough for it.  Larger groups
+# have larger blocks, since each row is sent once for every block, up to MOST_ROWS.
 BLOCK = 64
-MOST_BLOCKS = 32
+BLOCKS = 32
+MOST_ROWS = 8192
 PAIR = "a long, b long, score double"
 # The score of a pair that links join, directly or through others; above any cosine.
 TIE = 2.0
@@ -143,21 +146,42 @@ def _missed(nodes: DataFrame, groups: DataFrame, seed: int, threshold: float) ->
     return links.join(of("a"), "a", "left").join(of("b"), "b", "left").where("a_group IS NULL OR b_group IS NULL OR a_group <> b_group").select("a", "b")
 
 
+def _blocks(n: Column) -> Column:
+    return F.greatest(F.least(F.ceil(n / BLOCK), F.lit(BLOCKS)), F.ceil(n / MOST_ROWS))
+
+
+def _links_of(x: np.ndarray, copies: np.ndarray, first: np.ndarray, threshold: float) -> np.ndarray:
+    """How many copies each row is linked with: between the first block and the
+    other, or within the only one.  A few rows at a time bound the memory."""
+    links = np.zeros(len(x), np.int64)
+    low, high = np.flatnonzero(first), np.flatnonzero(~first)
+    within = len(high) == 0
+    other, held = (x, copies) if within else (x[high], copies[high])
+    for i in range(0, len(low), BLOCK):
+        rows = low[i:i + BLOCK]
+        linked = x[rows] @ other.T >= threshold
+        if within:
+            linked[np.arange(len(rows)), rows] = False
+        else:
+            links[high] += copies[rows] @ linked
+        links[rows] = linked @ held
+    return links
+
+
 def _count_links(nodes: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
     """``node`` and ``links``: the rows of other vectors that each is linked with.
     Blocks of a group meet in pairs; each task sees two blocks."""
-    sizes = groups.groupBy("component").agg(F.count("*").alias("n")).withColumn("blocks", F.least(F.ceil(F.col("n") / BLOCK), F.lit(MOST_BLOCKS)))
+    sizes = groups.groupBy("component").agg(F.count("*").alias("n")).withColumn("blocks", _blocks(F.col("n")))
     member = groups.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("node"), "blocks")).join(nodes.select("node", "unit", "copies"), "node")
     pairs = member.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "node", "unit", "copies")
 
     def run(frame: pd.DataFrame) -> pd.DataFrame:
-        x, copies, block = matrix(frame["unit"]), frame["copies"].to_numpy(), frame["block"].to_numpy()
-        linked = x @ x.T >= threshold
-        np.fill_diagonal(linked, False)
-        if frame["low"].iloc[0] != frame["high"].iloc[0]:
-            linked &= block[:, None] != block
-        return pd.DataFrame({"node": frame["node"], "links": linked @ copies})
+        low, high = frame["low"].iloc[0], frame["high"].iloc[0]
+        first = frame["block"].to_numpy() == low
+        # a block whose partner is empty has no links to count with it
+        links = 0 if low != high and first.all() else _links_of(matrix(frame["unit"]), frame["copies"].to_numpy(), first, threshold)
+        return pd.DataFrame({"node": frame["node"], "links": links})
 
     return pairs.groupBy("component", "low", "high").applyInPandas(run, "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))
 

@@ -1,5 +1,7 @@
 """Searches and groups are held against brute force over all pairs."""
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
@@ -92,3 +94,21 @@ def test_orders_grow_with_the_table():
     for bits in (6, 10, 14, 24):
         meet = similar_vectors.TOGETHER * (1 - np.arccos(0.9) / np.pi) ** bits
         assert (1 - meet) ** similar_vectors._orders(bits, 0.9) <= 0.01
+
+
+def test_links_of_large_blocks_are_counted_in_little_memory(spark):
+    r = np.random.default_rng(4)
+    x = r.standard_normal((6000, 4))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    copies, first = r.integers(1, 4, len(x)), r.random(len(x)) < 0.5
+    tracemalloc.start()
+    across = similar_vectors._links_of(x, copies, first, 0.9)
+    within = similar_vectors._links_of(x, copies, first | True, 0.9)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 32e6
+    linked = x @ x.T >= 0.9
+    np.fill_diagonal(linked, False)
+    assert (within == linked @ copies).all() and (across == (linked & (first[:, None] != first)) @ copies).all()
+    sizes = spark.createDataFrame([(n,) for n in (1, 2000, 320_000, 50_000_000)], "n long")
+    assert all(n / blocks <= similar_vectors.MOST_ROWS for n, blocks in sizes.select("n", similar_vectors._blocks(F.col("n"))).collect())
