@@ -1,11 +1,11 @@
 """Removal of passages that repeat across documents.
 
-Rolling hashes over two neighbouring line hashes show which lines follow each
-other in more than one document.  Where the hash around a border between lines
-is found nowhere else, a chunk ends.  Borders depend on content alone, so text
-put in before a passage doesn't shift them.  A chunk of enough words, of several
-lines or one long line, stays in the first document that has it and is removed
-from all others, once the bytes behind equal hashes have been compared.
+From every line the shortest passage of enough words that begins there, and the
+shortest that ends there, get a rolling hash over their line hashes.  Any longer
+passage is covered by such short ones, and they depend on content alone, so text put
+in before a passage doesn't shift them.  A passage stays in the first document that
+has the whole of it and is removed from all others, once the bytes behind equal
+hashes have been compared.
 
 Defined results: null and empty texts stay as they are; a text of which nothing
 is left becomes empty; equal rows (same key, same text) count as one document
@@ -27,21 +27,38 @@ from gridflow.llm.columns import without
 from gridflow.sources.tables import read_table
 
 LEAST_WORDS = 50
+# Factor of the rolling hash, modulo 2**64, and its inverse.
+FACTOR = 0x9E3779B97F4A7C17
+INVERSE = pow(FACTOR, -1, 1 << 64)
+
+
+def _passages(hashes: np.ndarray, words: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First line, number of lines and hash of the shortest passages of enough
+    words that begin or end at each line."""
+    n, total = len(words), np.concatenate([[0], np.cumsum(words)])
+    end = np.searchsorted(total, total[:-1] + least_words)
+    start = np.searchsorted(total, total[1:] - least_words, "right") - 1
+    begins, ends = np.flatnonzero(end <= n), np.flatnonzero(start >= 0)
+    both = np.unique(np.concatenate([begins * (n + 1) + end[begins], start[ends] * (n + 1) + ends + 1]))
+    a, b = both // (n + 1), both % (n + 1)
+    power = lambda x: np.cumprod(np.array([1] + [x] * n, np.uint64), dtype=np.uint64)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes.astype(np.int64).view(np.uint64) * power(INVERSE)[:n], dtype=np.uint64)])
+    return a, b - a, ((sums[b] - sums[a]) * power(FACTOR)[a]).view(np.int64)
 
 
 def _shared_windows(docs: DataFrame, least_words: int) -> DataFrame:
-    """For each document (``at``) its windows whose hash another one has too:
+    """For each document (``at``) its passages whose hash another one has too:
     ``shared``, an array of (pos, span, hash, first)."""
-    hashes = docs.select(
-        "key", "at",
-        F.transform(F.split("text", "\n"), lambda line: F.struct(
-            F.xxhash64(line).alias("hash"),
-            (F.size(F.split(F.trim(line), r"\s+")) >= least_words).alias("long"))).alias("lines"),
+    def cut(hashes: pd.Series, words: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_passages(h, w, least_words) for h, w in zip(hashes, words)], columns=["pos", "span", "hash"])
+
+    lines = F.split("text", "\n")
+    word_count = lambda line: F.size(F.filter(F.split(line, r"(?U)[\s\x1c-\x1f]+"), lambda word: word != ""))
+    found = F.pandas_udf(cut, "pos array<int>, span array<int>, hash array<bigint>")(F.transform(lines, lambda line: F.xxhash64(line)), F.transform(lines, word_count))
+    windows = (
+        docs.where("text IS NOT NULL").select("key", "at", found.alias("w"))
+        .select("key", "at", F.explode(F.arrays_zip("w.pos", "w.span", "w.hash")).alias("w")).select("key", "at", "w.pos", "w.span", "w.hash")
     )
-    windows = hashes.select("key", "at", F.explode(F.expr("""
-        filter(flatten(transform(lines, (line, i) -> array(
-            struct(i AS pos, 2 AS span, xxhash64(line.hash, get(lines, i + 1).hash) AS hash, i + 1 < size(lines) AS counts),
-            struct(i AS pos, 1 AS span, line.hash AS hash, line.long AS counts)))), w -> w.counts)""")).alias("w")).select("key", "at", "w.pos", "w.span", "w.hash")
     owner = F.struct(F.col("key").isNull().alias("unnamed"), "key", "at")
     several = windows.groupBy("hash").agg(F.min(owner).alias("least"), F.max(owner).alias("most")).where("least.at <> most.at")
     return (
@@ -73,14 +90,11 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, key:
                 removed: list[int] = []
                 if t is not None and windows is not None:
                     own = t.split("\n")
-                    inside = np.zeros(len(own) + 2, bool)
+                    inside = np.zeros(len(own), bool)
                     for w in windows:
                         if not w["first"] and w["hash"] not in differ:
-                            inside[w["pos"] + 1:w["pos"] + 1 + w["span"]] = True
-                    borders = np.flatnonzero(np.diff(inside))
-                    for a, b in zip(borders[::2].tolist(), borders[1::2].tolist()):
-                        if sum(len(line.split()) for line in own[a:b]) >= least_words:
-                            removed.extend(range(a, b))
+                            inside[w["pos"]:w["pos"] + w["span"]] = True
+                    removed = np.flatnonzero(inside).tolist()
                     if removed:
                         out = set(removed)
                         t = "\n".join(line for i, line in enumerate(own) if i not in out)

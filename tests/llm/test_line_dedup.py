@@ -32,3 +32,15 @@ def test_empty_table_and_clashing_columns(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, shared_ int, Removed_Lines int")
     got = line_dedup.drop_repeated_passages(docs)
     assert got.columns == ["doc_id", "text", "shared_", "removed_lines"] and got.count() == 0
+
+
+def test_only_whole_passages_of_one_other_document_count(spark, documents):
+    a, b, c, d = (line(name, 13) for name in "abcd")
+    long, tail = line("l", 60), line("t", 5)
+    rows = [
+        (1, "\n".join([a, b])), (2, "\n".join([c, d])), (3, "\n".join([a, b, c, d])),
+        (4, "\n".join([line("x", 3), a, b, c, d])),
+        (5, "\n".join([long, tail])), (6, "\n".join([tail, long, tail, line("y", 3)])),
+    ]
+    got = {r.doc_id: r.removed_lines for r in line_dedup.documents_without_repeats(spark, documents(rows)).collect()}
+    assert got == {1: [], 2: [], 3: [], 4: [1, 2, 3, 4], 5: [], 6: [1, 2]}
