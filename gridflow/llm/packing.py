@@ -17,9 +17,11 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from gridflow.llm.bpe import SPACE
 from gridflow.sources.tables import read_table
@@ -37,13 +40,15 @@ LENGTH = 4096
 END_ID = 2
 # Tokens that wait for a fitting sequence, in sequences.
 POOL = 64
-# Words whose ids a task remembers.
-KNOWN_WORDS = 300_000
+# Words whose ids a Python worker remembers, in under 200 MB.
+KNOWN_WORDS = 800_000
 # Bytes of token ids in one batch of results.
 BATCH_BYTES = 8_000_000
 
 # Characters that Python's split takes for white space, but the tokenizer doesn't.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
+# Marks that the tokenizer takes apart from the letter before them.
+MARKS = ".,;:!?"
 
 
 def closest(counts: dict[int, int], room: int) -> dict[int, int]:
@@ -119,25 +124,47 @@ def sequences(documents: Iterable[tuple[tuple, np.ndarray]], length: int = LENGT
 
 
 class Encoder:
-    """Token ids of texts.  No token crosses white space, so each distinct word
-    goes to the tokenizer once."""
+    """Token ids of texts.  No token crosses white space, case does not count, and
+    marks after a letter stand alone, so each distinct word is encoded once, without
+    the marks at its end.  Plain words go to the tokenizer's merges directly, as its
+    normalisation and its split leave them whole."""
 
     def __init__(self, file: str):
         self.tokenizer = Tokenizer.from_str(file)
         self.tokenizer.encode_special_tokens = True
+        self.merge = self.tokenizer.model.tokenize
+        self.bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self.known: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
         self.split = re.compile(f"[{SPACE}]+").split
 
     def words(self, text: str) -> list[str]:
         return self.split(text) if any(c in text for c in SEPARATORS) else text.split()
 
+    def ids(self, word: str) -> list[int]:
+        if word.isalpha() and (word.isascii() or max(word) < "\u0100"):
+            word = word.lower()
+            return [t.id for t in self.merge(word if word.isascii() else self.bytes(word)[0][0])]
+        return self.tokenizer.encode(word, add_special_tokens=False).ids
+
+    def part(self, word: str) -> bytes:
+        if word not in self.parts:
+            self.parts[word] = array("I", self.ids(word)).tobytes()
+        return self.parts[word]
+
+    def learn(self, words: Iterable[str]) -> None:
+        """Remember the ids of new words."""
+        for word in words:
+            bare = word.rstrip(MARKS)
+            bare = bare if bare[-1:].isalpha() else word
+            self.known[word] = self.part(bare) + self.part(word[len(bare):]) if len(bare) < len(word) else self.part(bare)
+
     def __call__(self, texts: list[str | None], end: int) -> Iterator[np.ndarray]:
         texts = [self.words(t or "") for t in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        if new := list({w for words in texts for w in words if w not in self.known}):
-            found = self.tokenizer.encode_batch(new, add_special_tokens=False)
-            self.known.update((w, np.array(f.ids, "<u4").tobytes()) for w, f in zip(new, found))
+            self.parts.clear()
+        self.learn(set(chain.from_iterable(texts)).difference(self.known))
         last = np.array([end], "<u4").tobytes()
         for words in texts:
             yield np.frombuffer(b"".join(map(self.known.__getitem__, words)) + last, "<u4")
