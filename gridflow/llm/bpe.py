@@ -49,7 +49,9 @@ UNITS = rf" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+"
 # more bytes are merged with a heap, which gives the same ids.
 LONGEST_IN_SQL = 64
 # Characters of text whose units are looked up together.
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 2_000_000
+# Distinct units whose ids, and runs of ids whose bytes, a task remembers.
+KNOWN = 1_000_000
 
 ENCODE_SQL = """
 WITH RECURSIVE pieces(piece, ids, best) AS (
@@ -174,9 +176,15 @@ class Codec:
             pos=np.arange(sizes.sum()) - np.repeat(starts, sizes),
             id=np.frombuffer(b"".join(runs), "<u4").astype(np.int32),
         )
+        # the bytes of all tokens lie in one buffer, run after run
+        parts = found["parts"].combine_chunks().cast(pa.list_(pa.binary()))
+        tokens = parts.flatten()
+        _, ends, data = tokens.buffers()
+        ends = np.frombuffer(ends, np.int32, len(tokens) + 1, 4 * tokens.offset)
+        ends = ends[np.concatenate([[0], np.cumsum(parts.value_lengths().to_numpy())])].tolist()
+        joined = data.to_pybytes() if data else b""
         out = dict.fromkeys(runs, b"")
-        for run, parts in zip(found["run"].to_pylist(), found["parts"].to_pylist()):
-            out[runs[run]] = b"".join(parts)
+        out.update((runs[run], joined[a:b]) for run, a, b in zip(found["run"].to_pylist(), ends, ends[1:]))
         return out
 
 
@@ -219,6 +227,8 @@ def encode(docs: DataFrame, ranks: bytes, text: str = "text", decoded: bool = Fa
         back: dict[bytes, bytes] = {b"": b""}
         for batch in batches:
             for block in _blocks(batch, text, BLOCK_CHARS):
+                if len(known) > KNOWN:
+                    known, back = {}, {b"": b""}
                 units = [codec.units(t or "") for t in block[text].to_pylist()]
                 if new := list({u for own in units for u in own if u not in known}):
                     known.update(found := codec.encode_units(new))
