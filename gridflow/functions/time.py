@@ -52,11 +52,6 @@ def epoch_minutes(ts) -> Column:
     return F.timestamp_diff("MINUTE", F.expr(EPOCH), _col(ts))
 
 
-def add_minutes(ts, minutes) -> Column:
-    """``ts`` plus a whole number of minutes; stays ``TIMESTAMP_NTZ``."""
-    return F.timestamp_add("MINUTE", _col(minutes), _col(ts))
-
-
 def half_hour_floor(ts) -> Column:
     """Floor an NTZ timestamp to the :00 or :30 that starts its half-hour.
 
@@ -75,7 +70,7 @@ def day_of(ts) -> Column:
 def parse_feed_time(text) -> Column:
     """Parse ``yyyy-MM-dd HH:mm:ss`` text as naive UTC; anything else is null."""
     t = _col(text)
-    return F.when(t.rlike(FEED_TIME_PATTERN), F.trim(t).try_cast("timestamp_ntz"))
+    return F.when(t.rlike(FEED_TIME_PATTERN), F.btrim(t, F.lit(" \t\r\n")).try_cast("timestamp_ntz"))
 
 
 def to_market_time(utc_ts) -> Column:
@@ -101,6 +96,11 @@ def settlement_date(utc_ts) -> Column:
     return F.to_date(to_market_time(utc_ts))
 
 
+def period_start(date: str, period: str):
+    """UTC start of a settlement period, counted from local midnight."""
+    return F.timestamp_add("MINUTE", (F.col(period) - 1) * 30, market_to_utc(F.col(date).cast("timestamp_ntz")))
+
+
 def week_from_jan1(ts) -> Column:
     """Week number where week 1 contains 1 January and weeks start on Monday."""
     d = F.to_date(_col(ts))

@@ -7,10 +7,12 @@ clock change, 50 on the autumn change and 48 otherwise.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridflow.functions.time import market_to_utc, ntz_lit, to_market_time
+from gridflow.functions.time import epoch_minutes, market_to_utc, ntz_lit, period_start, to_market_time
 from gridflow.sources import feeds
 
 
@@ -72,47 +74,61 @@ def high_water_mark(tables: dict) -> DataFrame:
     return out.withColumn("resume_at", resume)
 
 
-def load_windows(fuel_mix: DataFrame, now, backfill_start=None, backfill_end=None) -> DataFrame:
+def load_windows(fuel_mix: DataFrame, now=None, backfill_start=None, backfill_end=None) -> DataFrame:
     """Request windows of a fuel-mix load.
 
     Incremental: one window from the latest stored publish time minus 30
-    minutes to ``now`` plus 6 hours.  Backfill: one window per date from
-    ``backfill_start`` to ``backfill_end``, midnight to midnight.
+    minutes to ``now`` (by default the time of the run) plus 6 hours, rounded
+    up to a whole second.  Backfill: one window per date from
+    ``backfill_start`` to ``backfill_end``, each from 30 minutes before its
+    midnight to the next, so that it reads the last half-hour again.
     """
-    spark = fuel_mix.sparkSession
     if backfill_start is not None and backfill_end is not None:
-        days = spark.range(1).select(
+        days = fuel_mix.sparkSession.range(1).select(
             F.explode(F.sequence(
                 F.lit(str(backfill_start)).cast("date"), F.lit(str(backfill_end)).cast("date")
             )).alias("d")
         )
         return days.select(
             F.lit("backfill").alias("mode"),
-            F.col("d").cast("timestamp_ntz").alias("window_start"),
+            F.timestamp_add("MINUTE", F.lit(-30), F.col("d").cast("timestamp_ntz")).alias("window_start"),
             F.date_add("d", 1).cast("timestamp_ntz").alias("window_end"),
         )
-    now_c = ntz_lit(now) if not hasattr(now, "_jc") else now
+    at = datetime.now(timezone.utc).replace(tzinfo=None) if now is None else datetime.fromisoformat(str(now))
+    end = at + timedelta(hours=6, microseconds=-at.microsecond % 1_000_000)
     return fuel_mix.agg(F.max("ts").alias("latest")).select(
         F.lit("incremental").alias("mode"),
         F.timestamp_add("MINUTE", F.lit(-30), F.col("latest")).alias("window_start"),
-        F.timestamp_add("HOUR", F.lit(6), now_c).alias("window_end"),
+        ntz_lit(end).alias("window_end"),
     )
 
 
+def requests_of(missing: DataFrame) -> DataFrame:
+    """The requests that fill missing periods (feed, settlement_date,
+    settlement_period).
+
+    The fuel feed answers time ranges: missing periods that follow one another
+    directly become one request, which starts half an hour early and so reads
+    the end of what is stored again.  Runs are found by the distance between a
+    period's place in time and its place among the missing ones.  Every other
+    feed is asked period by period.
+    """
+    timed = missing.withColumn("start_time", period_start("settlement_date", "settlement_period"))
+    half_hour = lambda n: F.timestamp_add("MINUTE", F.lit(30 * n), F.col("start_time"))
+    single = timed.where(~F.col("feed").eqNullSafe(feeds.FUEL)).select(
+        "feed", F.col("start_time").alias("from_time"), half_hour(1).alias("to_time"),
+        "settlement_date", "settlement_period", F.lit(1).cast("long").alias("periods"))
+    # one row per missing half-hour of one feed, so the window stays small
+    run = epoch_minutes("start_time") / 30 - F.row_number().over(Window.partitionBy("feed").orderBy("start_time"))
+    ranges = timed.where(F.col("feed") == feeds.FUEL).withColumn("run", run).groupBy("feed", "run").agg(
+        F.min(half_hour(-1)).alias("from_time"), F.max(half_hour(1)).alias("to_time"), F.count(F.lit(1)).alias("periods"))
+    return single.unionByName(ranges.drop("run"), allowMissingColumns=True)
+
+
 def usable_periods(payloads: DataFrame) -> DataFrame:
     """Feed, date and period of every payload that yields at least one item."""
-    parts = []
-    for feed, fields in feeds.FIELDS.items():
-        parsed = feeds.parse_payloads(payloads.filter(F.col("feed") == feed), fields)
-        parts.append(
-            parsed.filter(F.col("reason").isNull()).select(
-                "feed", "settlement_date", "settlement_period"
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    parsed = feeds.parse_payloads(payloads, ("settlementPeriod",))
+    return parsed.where("reason IS NULL").select("feed", "settlement_date", "settlement_period").distinct()
 
 
 def missing_periods(payloads: DataFrame) -> DataFrame:

@@ -1,9 +1,7 @@
-"""Feed loading jobs: ingest, quarantine, purge and load bookkeeping.
+"""Feed loading jobs: typed views of payloads, purges and load bookkeeping.
 
-Query-style jobs take ``(spark, root)`` and return lazy DataFrames over the
-stored tables.  ``load_batch`` is the write path used by the backfill and
-the streaming loader: it types a batch of payloads, stamps it and appends
-it to the stored tables.
+Jobs take ``(spark, root)`` and return lazy DataFrames over the stored tables;
+:mod:`gridflow.plans.store` writes what is loaded.
 """
 
 from __future__ import annotations
@@ -11,18 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridflow.config import FUEL_MEASURES, fresh_path
+from gridflow.config import fresh_path
 from gridflow.operators import acceptances as acc_ops
 from gridflow.operators import periods
 from gridflow.sources import feeds, sinks
 from gridflow.sources import tables as T
 
-LEVEL_TABLE_COLUMNS = (
-    "ingest_seq", "record_type", "unit_id", "settlement_period", "from_time",
-    "from_level", "to_time", "to_level", "ingested_at",
-)
-FUEL_TABLE_COLUMNS = ("ingest_seq", "ts", "settlement_period") + FUEL_MEASURES
-
 # Keys of the stored-table purges.
 LEVEL_PURGE_KEY = (
     "record_type", "unit_id", "from_time", "from_level", "to_time", "to_level", "settlement_period",
@@ -42,36 +34,6 @@ def physical_acceptances(payloads: DataFrame) -> DataFrame:
     return feeds.unique_acceptances(feeds.typed_acceptances(items))
 
 
-def ladder_pairs(payloads: DataFrame) -> DataFrame:
-    """Typed bid-offer pairs, one per item per payload."""
-    return feeds.typed_pairs(feeds.feed_items(payloads, feeds.LADDER))
-
-
-def fuel_mix_rows(payloads: DataFrame) -> DataFrame:
-    """Typed fuel-mix rows, one per publish time and period."""
-    return feeds.unique_fuel_mix(feeds.typed_fuel_mix(feeds.feed_items(payloads, feeds.FUEL)))
-
-
-def ingest_physical_feed(spark: SparkSession, root: str) -> DataFrame:
-    return physical_levels(T.read_table(spark, root, T.PAYLOADS))
-
-
-def ingest_acceptance_feed(spark: SparkSession, root: str) -> DataFrame:
-    return physical_acceptances(T.read_table(spark, root, T.PAYLOADS)).drop("item_pos")
-
-
-def ingest_ladder_feed(spark: SparkSession, root: str) -> DataFrame:
-    return ladder_pairs(T.read_table(spark, root, T.PAYLOADS)).drop("item_pos")
-
-
-def ingest_fuel_feed(spark: SparkSession, root: str) -> DataFrame:
-    return fuel_mix_rows(T.read_table(spark, root, T.PAYLOADS)).drop("item_pos")
-
-
-def quarantine_bad_payloads(spark: SparkSession, root: str) -> DataFrame:
-    return feeds.quarantine(T.read_table(spark, root, T.PAYLOADS))
-
-
 def settlement_calendar(spark: SparkSession, root: str) -> DataFrame:
     return periods.settlement_calendar(T.read_table(spark, root, T.LEVELS))
 
@@ -86,22 +48,19 @@ def high_water_mark(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_windows(spark: SparkSession, root: str, now=None, backfill_start=None, backfill_end=None) -> DataFrame:
-    """Request windows of the next fuel-mix load.  Without an explicit
-    ``now`` the latest stored publish time stands for the present."""
-    fuel = T.read_table(spark, root, T.FUEL_MIX)
-    if now is None and backfill_start is None:
-        return fuel.agg(F.max("ts").alias("now")).select(
-            F.lit("incremental").alias("mode"),
-            F.timestamp_add("MINUTE", F.lit(-30), F.col("now")).alias("window_start"),
-            F.timestamp_add("HOUR", F.lit(6), F.col("now")).alias("window_end"),
-        )
-    return periods.load_windows(fuel, now, backfill_start, backfill_end)
+    """Request windows of the next fuel-mix load."""
+    return periods.load_windows(T.read_table(spark, root, T.FUEL_MIX), now, backfill_start, backfill_end)
 
 
 def missing_periods(spark: SparkSession, root: str) -> DataFrame:
     return periods.missing_periods(T.read_table(spark, root, T.PAYLOADS))
 
 
+def repair_requests(spark: SparkSession, root: str) -> DataFrame:
+    """The requests that fill the gaps of every feed."""
+    return periods.requests_of(missing_periods(spark, root))
+
+
 # --- stored-table purges -------------------------------------------------
 
 def purge_acceptances(df: DataFrame) -> DataFrame:
@@ -144,53 +103,6 @@ def purge_duplicate_fuel_mix(spark: SparkSession, root: str) -> DataFrame:
     return _purge_copy(spark, root, T.FUEL_MIX, purge_fuel_mix)
 
 
-# --- the write path ------------------------------------------------------
-
-def load_batch(
-    spark: SparkSession,
-    payloads: DataFrame,
-    target: str,
-    batch_id: int,
-    ingested_at,
-) -> dict:
-    """Type one batch of payloads and append it to the stored tables under
-    ``target``: level segments, acceptances, ladder pairs, fuel mix, and the
-    quarantine of payloads that yield nothing.  Returns the table paths."""
-    out = {
-        T.LEVELS: f"{target}/{T.LEVELS}",
-        T.ACCEPTANCES: f"{target}/{T.ACCEPTANCES}",
-        T.PAIRS: f"{target}/{T.PAIRS}",
-        T.FUEL_MIX: f"{target}/{T.FUEL_MIX}",
-        "quarantine": f"{target}/quarantine",
-    }
-    payloads = payloads.persist()
-    items = feeds.feed_items(payloads, feeds.PHYSICAL)
-    lv = feeds.typed_levels(items)
-    lv = lv.groupBy(*feeds.LEVEL_ITEM_CONTENT).agg(
-        F.min(F.struct("payload_id", "item_pos")).alias("_first")
-    ).select(*feeds.LEVEL_ITEM_CONTENT, "_first.*")
-    lv = feeds.stamp_ingest(lv, batch_id, ingested_at)
-    sinks.append_table(lv.select(*LEVEL_TABLE_COLUMNS), out[T.LEVELS])
-
-    acc = feeds.stamp_ingest(feeds.unique_acceptances(feeds.typed_acceptances(items)), batch_id, ingested_at)
-    sinks.append_table(acc.select(*acc_ops.ACCEPTANCE_COLUMNS), out[T.ACCEPTANCES])
-
-    pairs = feeds.stamp_ingest(
-        feeds.typed_pairs(feeds.feed_items(payloads, feeds.LADDER)), batch_id, ingested_at
-    )
-    sinks.append_table(pairs.drop("payload_id", "item_pos"), out[T.PAIRS])
-
-    fuel = feeds.stamp_ingest(
-        feeds.unique_fuel_mix(feeds.typed_fuel_mix(feeds.feed_items(payloads, feeds.FUEL))),
-        batch_id, ingested_at,
-    )
-    sinks.append_table(fuel.select(*FUEL_TABLE_COLUMNS), out[T.FUEL_MIX])
-
-    sinks.append_table(feeds.quarantine(payloads), out["quarantine"])
-    payloads.unpersist()
-    return out
-
-
 # Reference SQL (DuckDB) for the stored-table purges.
 PURGE_DUPLICATE_LEVELS_SQL = """
 SELECT * EXCLUDE (rn) FROM (

@@ -3,14 +3,18 @@
 A payload is one XML response per request, stored as text with its feed
 name, requested settlement date and period, and HTTP status.  Items sit at
 ``response/responseBody/responseList/item`` and every field is text.  Spark's
-``from_xml`` parses each body on the executors; a body that is not a
-well-formed document lands in the corrupt-record column instead of failing
-the job, so bad payloads are set aside and their periods fetched again.
+``from_xml`` parses each body on the executors and holds it against a schema
+that only fixes its root, so the whole text has to be one well-formed document:
+text or a second root after the first makes it malformed.  Such a body lands in
+the corrupt-record column instead of failing the job, so bad payloads are set
+aside and their periods fetched again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -70,7 +74,22 @@ def document_schema(fields) -> T.StructType:
     ])
 
 
-XML_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+XML_OPTIONS = {
+    "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "ignoreSurroundingSpaces": "false",
+}
+
+# The schema of a response's root, next to this file.
+ROOT_SCHEMA = Path(__file__).with_name("response.xsd")
+# A document whose first element is a response.
+RESPONSE = r"^(\s|\x{FEFF}|<\?[^>]*>|<!--(?s:.*?)-->|<![^>-]*>)*<response[\s/>]"
+
+
+def _ship_root_schema(spark: SparkSession) -> str:
+    """Send the root's schema to every executor; returns its name there."""
+    sc = spark.sparkContext
+    if not any(f.endswith("/" + ROOT_SCHEMA.name) for f in sc.listFiles):
+        sc.addFile(str(ROOT_SCHEMA))
+    return ROOT_SCHEMA.name
 
 
 def parse_payloads(payloads: DataFrame, fields) -> DataFrame:
@@ -78,16 +97,18 @@ def parse_payloads(payloads: DataFrame, fields) -> DataFrame:
 
     ``reason`` is null when the payload yields items, else ``no_body`` (null
     or blank body), ``malformed`` (not a well-formed document, truncated text
-    included) or ``no_items`` (no item element).
+    included) or ``no_items`` (no item element, or another root).
     """
-    doc = F.from_xml(F.col("body"), document_schema(fields), XML_OPTIONS)
-    p = payloads.withColumn("_doc", doc)
+    strict = XML_OPTIONS | {"rowValidationXSDPath": _ship_root_schema(payloads.sparkSession)}
+    p = payloads.withColumn("_doc", F.from_xml(F.col("body"), document_schema(fields), strict))
     items = F.col("_doc.responseBody.responseList.item")
     blank = F.col("body").isNull() | ~F.col("body").rlike(r"\S")
     bad = F.col("_doc").isNull() | F.col(f"_doc.{CORRUPT}").isNotNull()
+    other = F.from_xml(F.col("body"), f"{CORRUPT} string", XML_OPTIONS)
+    other_root = ~F.col("body").rlike(RESPONSE) & other.isNotNull() & other[CORRUPT].isNull()
     reason = (
         F.when(blank, F.lit("no_body"))
-        .when(bad, F.lit("malformed"))
+        .when(bad, F.when(other_root, F.lit("no_items")).otherwise(F.lit("malformed")))
         .when(F.coalesce(F.size(items), F.lit(0)) < 1, F.lit("no_items"))
     )
     return (
@@ -117,27 +138,20 @@ def quarantine(payloads: DataFrame) -> DataFrame:
 
     Each payload is judged alone; status codes are kept but do not decide.
     """
-    cols = ("payload_id", "feed", "settlement_date", "settlement_period", "http_status", "reason")
-    parts = []
-    for feed, fields in FIELDS.items():
-        parsed = parse_payloads(payloads.filter(F.col("feed") == feed), fields)
-        parts.append(parsed.filter(F.col("reason").isNotNull()).select(*cols))
-    known = list(FIELDS)
-    other = payloads.filter(~F.col("feed").isin(*known) | F.col("feed").isNull())
-    # A payload of an unknown feed is judged on its shape alone.
-    parts.append(
-        parse_payloads(other, ("recordType",)).filter(F.col("reason").isNotNull()).select(*cols)
+    # Whether there is an item does not depend on its fields, so one scan serves all feeds.
+    return parse_payloads(payloads, ("settlementPeriod",)).where("reason IS NOT NULL").select(
+        "payload_id", "feed", "settlement_date", "settlement_period", "http_status", "reason"
     )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
 
 
 def _text(field: str) -> Column:
     return F.col("item." + field)
 
 
+def _trimmed(field: str) -> Column:
+    return F.btrim(_text(field), F.lit(" \t\r\n"))
+
+
 def _int(field: str) -> Column:
     return _text(field).try_cast("int")
 
@@ -148,7 +162,7 @@ def _double(field: str) -> Column:
 
 def typed_levels(items: DataFrame) -> DataFrame:
     """Plan and limit segments (PN, MEL, MIL) from physical-feed items."""
-    rt = F.trim(_text("recordType"))
+    rt = _trimmed("recordType")
     lvl_from = F.lit(None).cast("double")
     lvl_to = F.lit(None).cast("double")
     for name, (f_from, f_to) in LEVEL_FIELDS.items():
@@ -158,7 +172,7 @@ def typed_levels(items: DataFrame) -> DataFrame:
         "payload_id",
         "item_pos",
         rt.alias("record_type"),
-        F.trim(_text("bmUnitID")).alias("unit_id"),
+        _trimmed("bmUnitID").alias("unit_id"),
         _int("settlementPeriod").alias("settlement_period"),
         parse_feed_time(_text("timeFrom")).alias("from_time"),
         lvl_from.alias("from_level"),
@@ -185,12 +199,12 @@ ACCEPTANCE_KEY = ("unit_id", "acceptance_number", "from_time", "settlement_perio
 
 def typed_acceptances(items: DataFrame) -> DataFrame:
     """Accepted-instruction segments (BOALF) from physical-feed items."""
-    rt = F.trim(_text("recordType"))
+    rt = _trimmed("recordType")
     flags = [_text(src).alias(dst) for dst, src in FLAG_FIELDS]
     return items.filter(rt == "BOALF").select(
         "payload_id",
         "item_pos",
-        F.trim(_text("bmUnitID")).alias("unit_id"),
+        _trimmed("bmUnitID").alias("unit_id"),
         _text("bidOfferAcceptanceNumber").try_cast("bigint").alias("acceptance_number"),
         _int("settlementPeriod").alias("settlement_period"),
         parse_feed_time(_text("acceptanceTime")).alias("acceptance_time"),
@@ -232,7 +246,7 @@ def typed_pairs(items: DataFrame) -> DataFrame:
     out = items.select(
         "payload_id",
         "item_pos",
-        F.trim(_text("bmUnitID")).alias("unit_id"),
+        _trimmed("bmUnitID").alias("unit_id"),
         _double("bidOfferPairNumber").try_cast("int").alias("pair_number"),
         F.col("request_period").alias("settlement_period"),
         parse_feed_time(_text("timeFrom")).alias("from_time"),

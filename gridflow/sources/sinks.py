@@ -102,40 +102,98 @@ def rewrite_in_place(
     _remove_own(spark, staged)
 
 
+def _touched(df: DataFrame, partition_col: str):
+    """A condition that holds in the partitions of ``df``: a list of values, so
+    that a scan opens only their folders."""
+    days = [r[0] for r in df.select(partition_col).distinct().collect()]
+    found = F.col(partition_col).isin([d for d in days if d is not None])
+    return found | F.col(partition_col).isNull() if None in days else found
+
+
+def _replace_partitions(spark: SparkSession, df: DataFrame, path: str, partition_col: str) -> None:
+    """Write ``df``, which was read from ``path`` itself, over its partitions there."""
+    staged = fresh_path(spark, "merge")
+    df.write.partitionBy(partition_col).parquet(staged)
+    # The schema is given, since folders of rows without a day tell no type.
+    (
+        spark.read.schema(df.schema).parquet(staged)
+        .hint("rebalance", partition_col)
+        .write.option("partitionOverwriteMode", "dynamic")
+        .mode("overwrite").partitionBy(partition_col).parquet(path)
+    )
+    _remove_own(spark, staged)
+
+
+def merge_keep_lowest(spark: SparkSession, batch: DataFrame, target: str, keys, order_col, partition_col: str) -> None:
+    """Merge ``batch`` into ``target`` keeping one row per key: the row with
+    the lowest ``order_col`` (a column name, or a list of names compared in
+    turn) among stored and new rows.
+
+    Only partitions present in the batch are read and replaced.
+    """
+    keys = list(keys)
+    cols = [c for c in batch.columns if c != partition_col]
+    order_cols = [order_col] if isinstance(order_col, str) else list(order_col)
+    order = F.struct(*order_cols) if len(order_cols) > 1 else F.col(order_cols[0])
+
+    def lowest(df: DataFrame) -> DataFrame:
+        return (
+            df.groupBy(*keys, partition_col)
+            .agg(F.min_by(F.struct(*[c for c in cols if c not in keys]), order).alias("_r"))
+            .select(*keys, "_r.*", partition_col)
+            .select(*cols, partition_col)
+        )
+
+    if not table_exists(spark, target):
+        lowest(batch).hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(target)
+        return
+    layout = batch.select(*cols, partition_col).schema
+    current = spark.read.schema(layout).parquet(target).where(_touched(batch, partition_col))
+    merged = lowest(current.unionByName(batch.select(*cols, partition_col)))
+    _replace_partitions(spark, merged, target, partition_col)
+
+
 def upsert_table(
     spark: SparkSession,
     df: DataFrame,
     path: str,
     keys=("unit_id", "ts"),
     partition_col: str = "day",
+    replaced: DataFrame | None = None,
 ) -> None:
     """Insert new keys and replace stored rows whose key is written again.
 
     The table is partitioned by ``partition_col``.  Only partitions touched
-    by ``df`` are read (partition pruning) and rewritten (dynamic partition
-    overwrite); other stored rows are untouched.  Running the same upsert
-    twice leaves the table unchanged.
+    are read and rewritten (their list is part of the filter); other stored
+    rows are untouched.  Running the same upsert twice leaves the table
+    unchanged.  With ``replaced`` (some of the keys and ``partition_col``)
+    stored rows that match it go as well, whether or not they are written
+    again.
     """
     if partition_col not in df.columns:
         df = df.withColumn(partition_col, F.to_date("ts"))
     if not table_exists(spark, path):
-        append_table(df, path, [partition_col])
+        append_table(df.hint("rebalance", partition_col), path, [partition_col])
         return
-    stored = spark.read.parquet(path)
-    touched = df.select(partition_col).distinct()
-    current = stored.join(touched, partition_col, "left_semi")
-    kept = current.join(df.select(*keys), list(keys), "left_anti")
-    merged = kept.unionByName(df.select(*stored.columns))
-    staged = fresh_path(spark, "upsert")
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staged)
-    (
-        spark.read.parquet(staged)
-        .write.option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
-    _remove_own(spark, staged)
+    # The input is written once, since its partitions, keys and rows are all read.
+    source = fresh_path(spark, "upsert")
+    df.write.parquet(source)
+    df = spark.read.parquet(source)
+    touched = df.select(partition_col)
+    if replaced is not None:
+        touched = touched.union(replaced.select(partition_col))
+    stored = spark.read.schema(df.schema).parquet(path)
+    kept = stored.where(_touched(touched, partition_col)).join(df.select(*keys), list(keys), "left_anti")
+    if replaced is not None:
+        kept = kept.join(replaced, replaced.columns, "left_anti")
+    merged = kept.unionByName(df)
+    if replaced is not None:
+        # Partitions left without a row are overwritten one by one with an empty table.
+        left = merged.select(partition_col).distinct()
+        for (day,) in stored.select(partition_col).join(touched, partition_col).distinct().exceptAll(left).collect():
+            merged.drop(partition_col).limit(0).write.mode("overwrite").parquet(f"{path}/{partition_col}={day}")
+    _replace_partitions(spark, merged, path, partition_col)
+    _remove_own(spark, source)
 
 
 def materialize_view(df: DataFrame, path: str, time_col: str = "ts") -> None:

@@ -10,8 +10,6 @@ unbounded in-memory streaming state is kept.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,57 +18,6 @@ from gridflow.sources import feeds, sinks
 from gridflow.sources import tables as T
 
 
-def merge_keep_lowest(
-    spark: SparkSession,
-    batch: DataFrame,
-    target: str,
-    keys,
-    order_col,
-    partition_col: str,
-) -> None:
-    """Merge ``batch`` into ``target`` keeping one row per key: the row with
-    the lowest ``order_col`` (a column name, or a list of names compared in
-    turn) among stored and new rows.
-
-    Only partitions present in the batch are read and replaced.
-    """
-    keys = list(keys)
-    cols = [c for c in batch.columns if c != partition_col]
-    order_cols = [order_col] if isinstance(order_col, str) else list(order_col)
-    order = F.struct(*order_cols) if len(order_cols) > 1 else F.col(order_cols[0])
-
-    def lowest(df: DataFrame) -> DataFrame:
-        return (
-            df.groupBy(*keys, partition_col)
-            .agg(F.min_by(F.struct(*[c for c in cols if c not in keys]), order).alias("_r"))
-            .select(*keys, "_r.*", partition_col)
-            .select(*cols, partition_col)
-        )
-
-    if not sinks.table_exists(spark, target):
-        lowest(batch).write.mode("append").partitionBy(partition_col).parquet(target)
-        return
-    # The batch's days as a list, so that the scan opens only their folders.
-    days = [r[0] for r in batch.select(partition_col).distinct().collect()]
-    touched = F.col(partition_col).isin([d for d in days if d is not None])
-    if None in days:
-        touched |= F.col(partition_col).isNull()
-    # The schema is given, since folders of rows without a day tell no type.
-    layout = batch.select(*cols, partition_col).schema
-    current = spark.read.schema(layout).parquet(target).where(touched)
-    merged = lowest(current.unionByName(batch.select(*cols, partition_col)))
-    staged = fresh_path(spark, "merge")
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staged)
-    (
-        spark.read.schema(layout).parquet(staged)
-        .write.option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .partitionBy(partition_col)
-        .parquet(target)
-    )
-    sinks._remove_own(spark, staged)
-
-
 def file_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Parquet files landing under ``source`` as a stream.
 
@@ -113,9 +60,9 @@ def stream_ingest_physical(
         lv = feeds.distinct_level_items(feeds.typed_levels(items)).withColumn(
             "day", F.to_date("from_time")
         )
-        merge_keep_lowest(spark, lv, levels_path, feeds.LEVEL_ITEM_CONTENT, "payload_id", "day")
+        sinks.merge_keep_lowest(spark, lv, levels_path, feeds.LEVEL_ITEM_CONTENT, "payload_id", "day")
         bad = feeds.quarantine(batch.filter(F.col("feed") == feeds.PHYSICAL))
-        merge_keep_lowest(
+        sinks.merge_keep_lowest(
             spark, bad.withColumn("day", F.col("settlement_date")), quarantine_path,
             ["payload_id"], "payload_id", "day",
         )
@@ -152,7 +99,7 @@ def stream_ingest_acceptances(
         acc = feeds.unique_acceptances(feeds.typed_acceptances(items)).withColumn(
             "day", F.to_date("from_time")
         )
-        merge_keep_lowest(
+        sinks.merge_keep_lowest(
             spark, acc, path, feeds.ACCEPTANCE_KEY, ["payload_id", "item_pos"], "day"
         )
 
@@ -176,7 +123,7 @@ def stream_dedupe_fuel_mix(
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         b = batch.withColumn("day", F.to_date("ts"))
-        merge_keep_lowest(spark, b, target, ["ts", "settlement_period"], "ingest_seq", "day")
+        sinks.merge_keep_lowest(spark, b, target, ["ts", "settlement_period"], "ingest_seq", "day")
 
     w = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
@@ -231,7 +178,3 @@ def stream_dedupe_fuel_mix_job(spark: SparkSession, root: str) -> DataFrame:
     run_to_end(stream_dedupe_fuel_mix(spark, src, target, fresh_path(spark, "fuel-ckpt")))
     cols = spark.read.parquet(src).columns
     return spark.read.parquet(target).select(*cols)
-
-
-def now_utc() -> datetime:
-    return datetime.now(timezone.utc).replace(tzinfo=None)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gridflow.functions.time import recency_key, settlement_period, week_from_jan1
 from gridflow.operators import periods, reconcile
 from gridflow.plans import loading
+from gridflow.sources import feeds
 
 PAYLOAD_SCHEMA = (
     "payload_id bigint, feed string, settlement_date date, settlement_period int, "
@@ -58,13 +59,13 @@ def test_physical_items_dedupe_and_bad_fields(spark):
 
 
 def test_ladder_items_take_request_period(spark):
-    pr = loading.ladder_pairs(payloads(spark)).collect()
+    pr = feeds.typed_pairs(feeds.feed_items(payloads(spark), feeds.LADDER)).collect()
     assert len(pr) == 1  # the item with an unparseable bid price is dropped
     assert pr[0]["pair_number"] == 1 and pr[0]["settlement_period"] == 7
 
 
 def test_quarantine_reasons(spark):
-    q = {r["payload_id"]: r["reason"] for r in loading.feeds.quarantine(payloads(spark)).collect()}
+    q = {r["payload_id"]: r["reason"] for r in feeds.quarantine(payloads(spark)).collect()}
     assert q == {3: "malformed", 4: "no_body", 5: "no_items", 7: "no_body"}
 
 

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from gridflow.plans import storage
-from gridflow.streaming import ingest
+from gridflow.sources import sinks
 
 
 def test_sanitize_rounds_half_to_even(spark):
@@ -26,6 +26,6 @@ def test_merge_keeps_rows_without_a_day(spark, tmp_path):
     target = f"{tmp_path}/levels"
     batch = lambda *rows: spark.createDataFrame(list(rows), "k string, seq long, day string").withColumn("day", F.to_date("day"))
     for rows in ([("a", 3, None)], [("b", 4, None), ("a", 5, None)], [("c", 1, "2024-01-02")], [("c", 0, "2024-01-02"), ("d", 9, "2024-01-03")]):
-        ingest.merge_keep_lowest(spark, batch(*rows), target, ["k"], ["seq"], "day")
+        sinks.merge_keep_lowest(spark, batch(*rows), target, ["k"], ["seq"], "day")
     got = {(r.k, r.seq) for r in spark.read.parquet(target).collect()}
     assert got == {("a", 3), ("b", 4), ("c", 0), ("d", 9)}
