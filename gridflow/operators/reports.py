@@ -46,6 +46,13 @@ def in_range(df: DataFrame, start=None, end=None, col: str = "ts") -> DataFrame:
     return df
 
 
+def in_span(df: DataFrame, start=None, end=None, col: str = "ts") -> DataFrame:
+    """Rows with ``start <= col < end``; a missing bound is open."""
+    if end is not None:
+        df = df.filter(F.col(col) < ntz_lit(end))
+    return in_range(df, start, col=col)
+
+
 def default_zone_filter():
     lo, hi = DEFAULT_ZONE_RANGE
     z = F.col("zone")
@@ -61,18 +68,6 @@ def _measures(df: DataFrame, keys, measures) -> DataFrame:
     return df.unpivot(list(keys), list(measures), "measure", "value")
 
 
-def convert_units(df: DataFrame) -> DataFrame:
-    """Half-hourly energy as average power: MWh times 2 gives MW; energy
-    shed on instruction, negated, is the curtailment."""
-    out = df
-    for c in ("fpn_volume", "co_volume", "bid_volume", "offer_volume"):
-        if c in df.columns:
-            out = out.withColumn(c.replace("_volume", "_mw"), F.col(c) * 2)
-    if "bid_volume" in df.columns:
-        out = out.withColumn("curtailment_mwh", -F.col("bid_volume"))
-    return out
-
-
 def unit_day_profile(view: DataFrame, unit: str, day) -> DataFrame:
     """Remaining-plan and bid energy of one unit per half-hour of one day."""
     v = view.filter((F.col("unit_id") == unit) & (F.to_date("ts") == F.lit(str(day)).cast("date")))
@@ -159,10 +154,9 @@ def enrich_profile(profile: DataFrame, fleet: DataFrame, attributes: DataFrame,
 def zone_price_map(enriched: DataFrame, start=None, end=None) -> DataFrame:
     """Unweighted mean of the half-hourly average bid price by zone and farm
     type, with each zone's shape."""
-    e = in_range(enriched, start, end)
-    g = e.groupBy("zone", "windfarm_type").agg(F.avg("vwa_bid_price").alias("avg_bid_price"))
-    shapes = e.select("zone", "zone_geometry").dropDuplicates(["zone"])
-    return g.join(shapes, "zone", "left")
+    # a zone's shape is the same on all of its rows, so one pass finds both
+    return in_range(enriched, start, end).groupBy("zone", "windfarm_type", "zone_geometry").agg(
+        F.avg("vwa_bid_price").alias("avg_bid_price")).select("zone", "windfarm_type", "avg_bid_price", "zone_geometry")
 
 
 def daily_min_bid_price(enriched: DataFrame, start=None, end=None, zones=None) -> DataFrame:

@@ -20,9 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridflow.config import BAND_DEPTH
-from gridflow.functions.time import ntz_lit
 from gridflow.operators import acceptances as acc_ops
-from gridflow.operators import dispatch, ladder as ladder_ops, segments
+from gridflow.operators import days, dispatch, ladder as ladder_ops, reports, segments
 from gridflow.operators.partitioning import colocate
 
 K = range(1, BAND_DEPTH + 1)
@@ -50,8 +49,9 @@ class ProfileInputs:
     ladder: DataFrame
 
 
-def prepare_inputs(levels: DataFrame, acceptances: DataFrame, pairs: DataFrame) -> ProfileInputs:
-    """Reduce, cut and co-locate the raw tables by unit and day.
+def prepare_inputs(levels: DataFrame, acceptances: DataFrame, pairs: DataFrame, within=lambda df: df) -> ProfileInputs:
+    """Reduce, cut and co-locate the raw tables by unit and day.  ``within``
+    leaves some unit-days (``unit_id``, ``day``) of each.
 
     Every branch of the profile (minutes, each day's first row, the
     half-hourly plan) reads these co-located inputs and groups, windows or
@@ -62,9 +62,9 @@ def prepare_inputs(levels: DataFrame, acceptances: DataFrame, pairs: DataFrame)
     checkpoint, or a bucketed copy) loses the hash partitioning that the
     minute union relies on and moves the far larger minute rows instead.
     """
-    lp = colocate(segments.level_pieces(levels))
-    ap = colocate(acc_ops.acceptance_pieces(acceptances))
-    lad = ladder_ops.price_ladder(colocate(ladder_ops.latest_pairs(pairs)))
+    lp = colocate(within(segments.level_pieces(levels)))
+    ap = colocate(within(acc_ops.acceptance_pieces(acceptances)))
+    lad = ladder_ops.price_ladder(colocate(within(ladder_ops.latest_pairs(pairs))))
     return ProfileInputs(lp, ap, lad)
 
 
@@ -97,10 +97,11 @@ def balancing_profile(
     Half-hours with a plan or any accepted minute appear; the plan columns
     come from the time-weighted half-hourly plan, the rest from the minute
     integration.  Incomes and volume-weighted prices are added per band and
-    side.  With ``start``/``end`` the inputs are read with a one-day margin
-    and the result is trimmed to ``[start, end)``, so edge half-hours see
-    their neighbours.  ``max_gap_minutes`` stops integration across longer
-    gaps between a unit's rows (by default gaps are bridged).
+    side.  With ``start``/``end`` only the days of ``[start, end)`` are computed,
+    and of each unit's next day with data, however far away, its first minute;
+    the result equals the full run's rows in that range.  ``max_gap_minutes``
+    stops integration across longer gaps between a unit's rows (by default
+    gaps are bridged).
     """
     if fleet is not None:
         # A fleet is one row per unit; the semi-join keeps only its units.
@@ -111,28 +112,15 @@ def balancing_profile(
         levels = levels.filter(F.col("unit_id").isin(list(units)))
         acceptances = acceptances.filter(F.col("unit_id").isin(list(units)))
         pairs = pairs.filter(F.col("unit_id").isin(list(units)))
-    if start is not None or end is not None:
-        lo = F.timestamp_add("DAY", F.lit(-1), ntz_lit(start)) if start is not None else None
-        hi = F.timestamp_add("DAY", F.lit(1), ntz_lit(end)) if end is not None else None
-
-        def window(df, end_col="to_time"):
-            c = F.lit(True)
-            if lo is not None:
-                c = c & (F.col(end_col) >= lo)
-            if hi is not None:
-                c = c & (F.col("from_time") <= hi)
-            return df.filter(c)
-
-        levels, acceptances, pairs = window(levels), window(acceptances), window(pairs)
-    inputs = prepare_inputs(levels, acceptances, pairs)
+    *tables, within = days.between(levels, acceptances, pairs, start, end)
+    return reports.in_span(profile_of_days(*tables, within, max_gap_minutes), start, end)
+
+
+def profile_of_days(levels: DataFrame, acceptances: DataFrame, pairs: DataFrame, within, max_gap_minutes: int | None = None) -> DataFrame:
+    """The full profile of the unit-days that ``within`` leaves."""
+    inputs = prepare_inputs(levels, acceptances, pairs, within)
     summary = dispatch.band_income(dispatch_summary(inputs, max_gap_minutes))
-    plan = segments.half_hour_plan(inputs.level_pieces)
-    merged = merge_plan(summary, plan)
-    if start is not None:
-        merged = merged.filter(F.col("ts") >= ntz_lit(start))
-    if end is not None:
-        merged = merged.filter(F.col("ts") < ntz_lit(end))
-    return merged.select(*profile_columns())
+    return merge_plan(summary, segments.half_hour_plan(inputs.level_pieces)).select(*profile_columns())
 
 
 def merge_plan(summary: DataFrame, plan: DataFrame) -> DataFrame:
@@ -154,11 +142,21 @@ def merge_plan(summary: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def dispatch_volumes(
-    levels: DataFrame, acceptances: DataFrame, pairs: DataFrame, max_gap_minutes: int | None = None
+    levels: DataFrame, acceptances: DataFrame, pairs: DataFrame, max_gap_minutes: int | None = None, start=None, end=None
 ) -> DataFrame:
-    """Plan, remaining-plan, bid and offer MWh per unit and half-hour."""
-    s = dispatch_summary(prepare_inputs(levels, acceptances, pairs), max_gap_minutes)
-    return s.select("unit_id", "ts", *VOLUME_COLUMNS)
+    """Plan, remaining-plan, bid and offer MWh per unit and half-hour, of all
+    time or of ``[start, end)``."""
+    return priced_volumes(levels, acceptances, pairs, max_gap_minutes, start, end).select("unit_id", "ts", *VOLUME_COLUMNS)
+
+
+def priced_volumes(
+    levels: DataFrame, acceptances: DataFrame, pairs: DataFrame, max_gap_minutes: int | None = None, start=None, end=None
+) -> DataFrame:
+    """The half-hourly volumes with band energies and incomes, for half-hours
+    with minute rows."""
+    *tables, within = days.between(levels, acceptances, pairs, start, end)
+    summary = dispatch.band_income(dispatch_summary(prepare_inputs(*tables, within), max_gap_minutes))
+    return reports.in_span(summary, start, end)
 
 
 def band_volumes(profile: DataFrame) -> DataFrame:
@@ -196,9 +194,3 @@ def wind_profile_projection(profile: DataFrame) -> DataFrame:
         "bid_price_2", "bid_price_1", "offer_price_1", "offer_price_2",
         "bid_width_2", "bid_width_1", "offer_width_1", "offer_width_2",
     )
-
-
-def trim_warmup(profile: DataFrame, start) -> DataFrame:
-    """Keep half-hours from ``start`` on; the run began a day earlier so
-    that the first kept half-hours see their predecessors."""
-    return profile.filter(F.col("ts") >= ntz_lit(start))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridflow.operators import fleet as fleet_ops
-from gridflow.operators import generation, reconcile, reports, segments
+from gridflow.operators import costs, coverage, generation, reconcile, reports, segments
 from gridflow.operators.partitioning import colocate
 from gridflow.plans import loading
 from gridflow.plans import profile as prof
@@ -26,9 +28,22 @@ def _wind(spark, root):
     return fleet_ops.fleet_units(units), fleet_ops.unit_attributes(units)
 
 
-def _view(spark, root) -> DataFrame:
+def _wind_inputs(spark, root):
+    """The raw tables with rows of the wind fleet alone, so that nothing else is profiled."""
+    fleet, _ = _wind(spark, root)
+    return [t.join(fleet, "unit_id", "left_semi") for t in _raw(spark, root)]
+
+
+def _span(start, end) -> dict:
+    """A report's range, whose end counts, as the profile takes it."""
+    if end is not None:
+        end = datetime.fromisoformat(str(end)) + timedelta(microseconds=1)
+    return {"start": start, "end": end}
+
+
+def _view(spark, root, start=None, end=None) -> DataFrame:
     fleet, attrs = _wind(spark, root)
-    return reports.reporting_view(prof.dispatch_volumes(*_raw(spark, root)), fleet, attrs)
+    return reports.reporting_view(prof.dispatch_volumes(*_wind_inputs(spark, root), **_span(start, end)), fleet, attrs)
 
 
 def _capacity(spark, root) -> DataFrame:
@@ -44,9 +59,9 @@ def _ext(spark, root) -> DataFrame:
     return reconcile.benchmark_to_utc(T.read_table(spark, root, T.DISPATCH_BENCHMARK))
 
 
-def _enriched(spark, root) -> DataFrame:
+def _enriched(spark, root, start=None, end=None) -> DataFrame:
     fleet, attrs = _wind(spark, root)
-    profile = prof.balancing_profile(*_raw(spark, root))
+    profile = prof.balancing_profile(*_wind_inputs(spark, root), **_span(start, end))
     return reports.enrich_profile(profile, fleet, attrs, T.read_table(spark, root, T.ZONES))
 
 
@@ -103,7 +118,7 @@ def unit_day_profile_all(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_curtailment(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
-    return reports.daily_curtailment(_view(spark, root), start, end)
+    return reports.daily_curtailment(_view(spark, root, start, end), start, end)
 
 
 def _view_and_capacity(spark, root):
@@ -111,7 +126,7 @@ def _view_and_capacity(spark, root):
     volumes, written once to the work dir (as a stored profile would be)."""
     from gridflow.plans.storage import stage
 
-    vols = stage(spark, prof.dispatch_volumes(*_raw(spark, root)), "volumes")
+    vols = stage(spark, prof.dispatch_volumes(*_wind_inputs(spark, root)), "volumes")
     fleet, attrs = _wind(spark, root)
     return reports.reporting_view(vols, fleet, attrs), fleet_ops.unit_capacity(vols)
 
@@ -127,11 +142,11 @@ def type_load_factor(spark: SparkSession, root: str, first_year: int = 2016, las
 
 
 def curtailed_vs_generated(spark: SparkSession, root: str, start=None, end=None, zones=None) -> DataFrame:
-    return reports.curtailed_vs_generated(_view(spark, root), start, end, zones)
+    return reports.curtailed_vs_generated(_view(spark, root, start, end), start, end, zones)
 
 
 def zone_volume_map(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
-    return reports.zone_volume_map(_view(spark, root), T.read_table(spark, root, T.ZONES), start, end)
+    return reports.zone_volume_map(_view(spark, root, start, end), T.read_table(spark, root, T.ZONES), start, end)
 
 
 def enrich_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -139,15 +154,15 @@ def enrich_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zone_price_map(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
-    return reports.zone_price_map(_enriched(spark, root), start, end)
+    return reports.zone_price_map(_enriched(spark, root, start, end), start, end)
 
 
 def daily_min_bid_price(spark: SparkSession, root: str, start=None, end=None, zones=None) -> DataFrame:
-    return reports.daily_min_bid_price(_enriched(spark, root), start, end, zones)
+    return reports.daily_min_bid_price(_enriched(spark, root, start, end), start, end, zones)
 
 
 def weekly_unit_bid_price(spark: SparkSession, root: str, start=None, end=None, rank_week=None) -> DataFrame:
-    return reports.weekly_unit_bid_price(_enriched(spark, root), start, end, rank_week)
+    return reports.weekly_unit_bid_price(_enriched(spark, root, start, end), start, end, rank_week)
 
 
 # --- reconciliation ------------------------------------------------------
@@ -200,3 +215,37 @@ def ladder_deltas(spark: SparkSession, root: str) -> DataFrame:
 def fuel_mix_half_hourly(spark: SparkSession, root: str) -> DataFrame:
     """National generation by fuel per settlement period; re-read rows count once."""
     return generation.half_hourly_mix(loading.purge_fuel_mix(T.read_table(spark, root, T.FUEL_MIX)))
+
+
+# --- coverage and costs ----------------------------------------------------
+
+def profile_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Which profile inputs are stored for every unit and day."""
+    from gridflow.plans.storage import stage
+
+    return coverage.coverage(stage(spark, coverage.stored_half_hours(*_raw(spark, root)), "half-hours"))
+
+
+def curtailment_cost(spark: SparkSession, root: str, start=None, end=None) -> DataFrame:
+    """What each wind unit earned or paid per month for shedding energy."""
+    return costs.curtailment_cost(prof.priced_volumes(*_wind_inputs(spark, root), **_span(start, end)))
+
+
+def wind_curtailment_share(spark: SparkSession, root: str) -> DataFrame:
+    """Wind energy shed each day against national wind output."""
+    return costs.wind_curtailment_share(prof.dispatch_volumes(*_wind_inputs(spark, root)), fuel_mix_half_hourly(spark, root))
+
+
+def constraint_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Daily payments to shed wind and to raise gas in its place."""
+    wind, gas = fleet_units(spark, root), merge_fleets(spark, root)
+    both = wind.union(gas).distinct()
+    inputs = [t.join(both, "unit_id", "left_semi") for t in _raw(spark, root)]
+    return costs.constraint_cost(prof.priced_volumes(*inputs), wind, gas)
+
+
+def band_bid_delta(spark: SparkSession, root: str) -> DataFrame:
+    """The export's accepted bid levels against our bid energy by bands."""
+    ext = _ext(spark, root)
+    units = ext.select("unit_id").distinct()
+    return costs.band_bid_delta(ext, prof.priced_volumes(*[t.join(units, "unit_id", "left_semi") for t in _raw(spark, root)]))
