@@ -59,3 +59,99 @@ def band_bid_delta(ext: DataFrame, summary: DataFrame) -> DataFrame:
     ours = summary.join(e.select("unit_id").distinct(), "unit_id", "left_semi").select("unit_id", "ts", band_volume("bid").alias("band_bid_volume"))
     return e.join(ours, ["unit_id", "ts"], "full").select(
         "unit_id", "ts", "band_bid_volume", (F.col(levels[0]) + F.col(levels[1]) - 2 * F.col("band_bid_volume")).alias("band_bid_delta"))
+
+
+def _band_energy_sql() -> str:
+    """Energy and income of each unit and half-hour by bands, from the definition:
+    bands are filled minute by minute, and unpriced energy moves inward."""
+    from gridflow.operators.acceptances import ACCEPTED_MINUTE_LEVEL_SQL
+    from gridflow.operators.ladder import PRICE_LADDER_SQL
+    from gridflow.operators.segments import MINUTE_PLAN_SQL
+
+    ks = range(1, BAND_DEPTH + 1)
+    sides = {"bid": ("greatest", ">", "<", "(-999, -9999)"), "offer": ("least", "<", ">", "(9999)")}
+    filled, energy, moved, sums = [], [], [], []
+    for side, (limit, wrong, has, unpriced) in sides.items():
+        for k in ks:
+            left = " - ".join(["D", *[f"{side}_e{j}" for j in range(1, k)]])
+            width = f"{side}_width_{k}"
+            filled.append(f"CASE WHEN D IS NULL THEN NULL WHEN {width} IS NULL THEN {left} ELSE {limit}({width}, {left}) END AS {side}_e{k}")
+            v = f"({side}_e{k} + lead({side}_e{k}) OVER w) / 2 * date_diff('minute', ts, lead(ts) OVER w) / 60.0"
+            energy.append(f"CASE WHEN {v} {wrong} 0 THEN NULL ELSE {v} END AS {side}_v{k}")
+        carried = f"{side}_v{BAND_DEPTH}"
+        for k in reversed(ks[1:]):
+            price = f"{side}_price_{k}"
+            moved += [f"coalesce({carried} {has} 0 AND ({price} IS NULL OR {price} IN {unpriced}), false) AS {side}_m{k}",
+                      f"CASE WHEN {side}_m{k} THEN 0 ELSE {carried} END AS {side}_y{k}",
+                      f"CASE WHEN {side}_m{k} THEN {side}_v{k - 1} + {carried} ELSE {side}_v{k - 1} END AS {side}_x{k - 1}"]
+            carried = f"{side}_x{k - 1}"
+        moved.append(f"CASE WHEN {side}_price_1 IN {unpriced} THEN 0 ELSE {carried} END AS {side}_y1")
+        sums += ["sum(" + " + ".join(f"coalesce({side}_y{k}, 0)" for k in ks) + f") AS {side}_volume",
+                 "sum(" + " + ".join(f"coalesce({side}_y{k} * {side}_price_{k}, 0)" for k in ks) + f") AS {side}_income"]
+    return f"""
+WITH mp AS ({MINUTE_PLAN_SQL}),
+am AS ({ACCEPTED_MINUTE_LEVEL_SQL}),
+lad AS ({PRICE_LADDER_SQL}),
+keys AS (SELECT unit_id, ts FROM mp UNION SELECT unit_id, ts FROM am),
+d AS (
+  SELECT k.unit_id, k.ts, CASE WHEN am.level > mp.mel THEN mp.mel ELSE am.level END - mp.fpn AS D,
+         lad.* EXCLUDE (unit_id, ts, settlement_period)
+  FROM keys k
+  LEFT JOIN mp ON mp.unit_id = k.unit_id AND mp.ts = k.ts
+  LEFT JOIN am ON am.unit_id = k.unit_id AND am.ts = k.ts
+  LEFT JOIN lad ON lad.unit_id = k.unit_id AND lad.ts = time_bucket(INTERVAL 30 MINUTE, k.ts)
+), filled AS (SELECT *, {", ".join(filled)} FROM d),
+energy AS (SELECT *, {", ".join(energy)} FROM filled WINDOW w AS (PARTITION BY unit_id ORDER BY ts)),
+moved AS (SELECT *, {", ".join(moved)} FROM energy)
+SELECT unit_id, time_bucket(INTERVAL 30 MINUTE, ts) AS ts, {", ".join(sums)} FROM moved GROUP BY ALL
+"""
+
+
+# Reference SQL (DuckDB) for the costs, on band energies from their definition.
+BAND_ENERGY_SQL = _band_energy_sql()
+
+CURTAILMENT_COST_SQL = f"""
+SELECT unit_id, CAST(date_trunc('month', ts) AS DATE) AS month, sum(bid_volume) AS bid_volume, sum(bid_income) AS bid_income,
+       sum(bid_income) / nullif(sum(bid_volume), 0) AS average_price
+FROM ({BAND_ENERGY_SQL}) WHERE unit_id IN (SELECT entity_id FROM bm_units WHERE fuel = 'Wind') GROUP BY ALL
+"""
+
+CONSTRAINT_COST_SQL = f"""
+WITH wind AS (SELECT DISTINCT entity_id AS unit_id FROM bm_units WHERE fuel = 'Wind'),
+gas AS (SELECT entity_id AS unit_id FROM bm_units WHERE fuel = 'CCGT' UNION SELECT plant_id FROM plant_list WHERE plant_fuel = 'CCGT'
+        EXCEPT SELECT unit_id FROM wind),
+h AS (
+  SELECT ts, -coalesce(sum(bid_volume) FILTER (unit_id IN (FROM wind)), 0) AS wind_shed,
+         coalesce(sum(bid_income) FILTER (unit_id IN (FROM wind)), 0) AS wind_paid,
+         coalesce(sum(offer_volume) FILTER (unit_id IN (FROM gas)), 0) AS gas_raised,
+         coalesce(sum(offer_income) FILTER (unit_id IN (FROM gas)), 0) AS gas_paid
+  FROM ({BAND_ENERGY_SQL}) GROUP BY ts
+)
+SELECT CAST(ts AS DATE) AS day, count(*) AS half_hours, sum(wind_shed) AS wind_shed, sum(wind_paid) AS wind_paid,
+       sum(gas_raised) AS gas_raised, sum(gas_paid) AS gas_paid, sum(wind_paid) + sum(gas_paid) AS total_paid
+FROM h WHERE wind_shed > {LEAST_SHED} GROUP BY ALL
+"""
+
+
+def _with_other_sql() -> tuple[str, str]:
+    from gridflow.operators.dispatch import DISPATCH_VOLUMES_SQL
+    from gridflow.operators.reconcile import BENCHMARK_TO_UTC_SQL
+
+    return f"""
+WITH r AS (SELECT DISTINCT ON (ts, settlement_period) ts, wind FROM fuel_mix ORDER BY ts, settlement_period, ingest_seq),
+n AS (SELECT time_bucket(INTERVAL 30 MINUTE, ts) AS ts, avg(wind) / 2 AS output FROM r GROUP BY 1),
+s AS (SELECT ts, sum(bid_volume) AS bid FROM ({DISPATCH_VOLUMES_SQL})
+      WHERE unit_id IN (SELECT entity_id FROM bm_units WHERE fuel = 'Wind') GROUP BY ts)
+SELECT CAST(n.ts AS DATE) AS day, count(*) AS half_hours, sum(output) AS wind_output, coalesce(-sum(bid), 0) AS curtailed,
+       coalesce(-sum(bid), 0) / nullif(sum(output), 0) AS curtailed_share
+FROM n LEFT JOIN s ON s.ts = n.ts GROUP BY ALL
+""", f"""
+WITH e AS (SELECT * FROM ({BENCHMARK_TO_UTC_SQL}) WHERE ts IS NOT NULL),
+o AS (SELECT * FROM ({BAND_ENERGY_SQL}) WHERE unit_id IN (SELECT unit_id FROM e))
+SELECT coalesce(e.unit_id, o.unit_id) AS unit_id, coalesce(e.ts, o.ts) AS ts, bid_volume AS band_bid_volume,
+       accepted_bid_level_mw + accepted_undo_bid_mw - 2 * bid_volume AS band_bid_delta
+FROM e FULL JOIN o ON o.unit_id = e.unit_id AND o.ts = e.ts
+"""
+
+
+WIND_CURTAILMENT_SHARE_SQL, BAND_BID_DELTA_SQL = _with_other_sql()
