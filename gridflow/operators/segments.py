@@ -202,9 +202,10 @@ def _listed(units):
 
 
 def select_levels(levels: DataFrame, units, start, end=None) -> DataFrame:
-    """Plan and limit rows a profile run reads: listed units with
-    ``start < from_time`` and, when ``end`` is given, ``from_time <= end``."""
-    cond = _listed(units) & (F.col("from_time") > ntz_lit(start))
+    """Plan and export-limit rows a profile run reads: listed units with
+    ``start < from_time`` and, when ``end`` is given, ``from_time <= end``.
+    Import limits are never read."""
+    cond = _listed(units) & F.col("record_type").isin("PN", "MEL") & (F.col("from_time") > ntz_lit(start))
     if end is not None:
         cond = cond & (F.col("from_time") <= ntz_lit(end))
     return levels.filter(cond)

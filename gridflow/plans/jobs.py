@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridflow.operators import acceptances as acc_ops
 from gridflow.operators import dispatch, ladder as ladder_ops, segments
+from gridflow.operators.fleet import fleet_units
 from gridflow.operators.partitioning import colocate
 from gridflow.plans import profile as prof
 from gridflow.sources import tables as T
@@ -112,19 +113,13 @@ def acceptance_knots(spark: SparkSession, root: str) -> DataFrame:
     return acc_ops.acceptance_knots(acc_ops.truncate_superseded(T.read_table(spark, root, T.ACCEPTANCES)))
 
 
-def profile_inputs(spark: SparkSession, root: str, units=None, start=None, end=None) -> DataFrame:
-    """Rows a profile run reads.  Without parameters the run is the wind
-    fleet from the earliest plan start onwards, with no end."""
-    levels, acc, pairs = _inputs(spark, root)
+def profile_inputs(spark: SparkSession, root: str, units=None, start="2016-01-01", end=None) -> DataFrame:
+    """Rows a profile run reads; by default those of the wind fleet from 2016 on."""
+    tables = _inputs(spark, root)
     if units is None:
-        from gridflow.operators.fleet import fleet_units
         fleet = fleet_units(T.read_table(spark, root, T.UNITS))
-        levels = levels.join(fleet, "unit_id", "left_semi")
-        acc = acc.join(fleet, "unit_id", "left_semi")
-        pairs = pairs.join(fleet, "unit_id", "left_semi")
-    if start is None:
-        start = T.read_table(spark, root, T.LEVELS).agg(F.min("from_time")).first()[0]
-    return profile_inputs_for(levels, acc, pairs, units, start, end)
+        tables = [t.join(fleet, "unit_id", "left_semi") for t in tables]
+    return profile_inputs_for(*tables, units, start, end)
 
 
 def profile_inputs_for(levels, acceptances, pairs, units, start, end=None) -> DataFrame:
@@ -142,16 +137,15 @@ def profile_inputs_for(levels, acceptances, pairs, units, start, end=None) -> Da
     return lv.unionByName(ac).unionByName(pr)
 
 
-# Reference SQL (DuckDB) for the default profile run's inputs: the wind
-# fleet from the earliest plan start onwards, with no end.
+# Reference SQL (DuckDB) for the default profile run's inputs.
 PROFILE_INPUTS_SQL = """
 WITH fleet AS (SELECT DISTINCT entity_id AS unit_id FROM bm_units WHERE fuel = 'Wind')
 SELECT 'levels' AS source, ingest_seq, unit_id, from_time, to_time FROM level_segments
-WHERE unit_id IN (SELECT unit_id FROM fleet) AND from_time > (SELECT min(from_time) FROM level_segments)
+WHERE unit_id IN (SELECT unit_id FROM fleet) AND record_type IN ('PN', 'MEL') AND from_time > TIMESTAMP '2016-01-01'
 UNION ALL
 SELECT 'acceptances', ingest_seq, unit_id, from_time, to_time FROM acceptances
-WHERE unit_id IN (SELECT unit_id FROM fleet) AND from_time >= (SELECT min(from_time) FROM level_segments)
+WHERE unit_id IN (SELECT unit_id FROM fleet) AND from_time >= TIMESTAMP '2016-01-01'
 UNION ALL
 SELECT 'pairs', ingest_seq, unit_id, from_time, to_time FROM bid_offer_pairs
-WHERE unit_id IN (SELECT unit_id FROM fleet) AND from_time >= (SELECT min(from_time) FROM level_segments)
+WHERE unit_id IN (SELECT unit_id FROM fleet) AND from_time >= TIMESTAMP '2016-01-01'
 """

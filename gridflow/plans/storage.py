@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,12 +70,13 @@ def run_fleet_profile(
     end,
     target: str,
 ) -> dict:
-    """Profile the wind and gas fleets over ``[start, end)`` and store them.
+    """Profile the wind and gas fleets over ``[start, end)`` (``None`` leaves a side
+    open) and store them.
 
-    The profile starts a day early (warm-up) and is trimmed back to
-    ``start``.  Wind keeps the nineteen-column view and is upserted on unit
-    and half-hour, so reruns replace what they recompute; gas keeps the full
-    profile and is appended.  Numbers are rounded for storage.
+    The stored rows equal those of a run over all time.  Wind keeps the
+    nineteen-column view and is upserted on unit and half-hour, so reruns
+    replace what they recompute; gas keeps the full profile and is appended.
+    Numbers are rounded for storage.
     """
     wind = fleet_ops.fleet_units(units)
     gas = fleet_ops.merge_fleets(units, plants, "CCGT")
@@ -95,21 +94,14 @@ def run_fleet_profile(
 
 
 def fleet_profile(spark: SparkSession, root: str) -> DataFrame:
-    """Fleet run over the whole span of the plan data; returns the stored
-    wind table."""
-    levels, acc, pairs = _raw(spark, root)
-    span = levels.agg(F.min("from_time").alias("lo"), F.max("from_time").alias("hi")).first()
-    if span["lo"] is None:
-        start, end = "1970-01-01", "1970-01-02"
-    else:
-        start, end = span["lo"].date(), span["hi"].date() + timedelta(days=1)
-    target = fresh_path(spark, "fleet")
+    """Fleet run over all stored data; returns both stored
+    tables, told apart by ``fleet``.  Columns that wind doesn't keep are null."""
     out = run_fleet_profile(
-        spark, levels, acc, pairs,
-        T.read_table(spark, root, T.UNITS), T.read_table(spark, root, T.PLANTS),
-        start, end, target,
+        spark, *_raw(spark, root), T.read_table(spark, root, T.UNITS), T.read_table(spark, root, T.PLANTS),
+        None, None, fresh_path(spark, "fleet"),
     )
-    return spark.read.parquet(out["wind"]).drop("day")
+    wind, gas = (spark.read.parquet(out[name]).drop("day").withColumn("fleet", F.lit(name)) for name in ("wind", "gas"))
+    return gas.unionByName(wind, allowMissingColumns=True)
 
 
 def materialize_view(spark: SparkSession, root: str) -> DataFrame:

@@ -54,9 +54,7 @@ def _merge(spark: SparkSession, rows: DataFrame, path: str, keys, order: str) ->
     staged = fresh_path(spark, "typed")
     rows.write.parquet(staged)
     sinks.merge_keep_lowest(spark, spark.read.parquet(staged), path, keys, order, "day")
-    if not sinks.table_exists(spark, path):
-        # a table without rows still has its columns
-        spark.read.parquet(staged).drop("day").limit(0).write.parquet(f"{path}/day=__HIVE_DEFAULT_PARTITION__")
+    sinks.keep_columns(rows, path, ["day"])
     sinks._remove_own(spark, staged)
 
 

@@ -56,6 +56,16 @@ def append_table(df: DataFrame, path: str, partition_by=None) -> None:
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
+    if partition_by:
+        keep_columns(df, path, partition_by)
+
+
+def keep_columns(df: DataFrame, path: str, partition_by) -> None:
+    """Give a partitioned table that has no rows yet an empty file, so that it can
+    be read with its columns."""
+    if not table_exists(df.sparkSession, path):
+        folder = "/".join([path, *[f"{c}=__HIVE_DEFAULT_PARTITION__" for c in partition_by]])
+        df.sparkSession.createDataFrame([], df.drop(*partition_by).schema).write.parquet(folder)
 
 
 def append_jdbc(
