@@ -28,11 +28,12 @@ def test_profile_plan_is_jvm_only_and_has_no_cartesian(spark, data_dir):
 
 def test_unit_and_time_filters_reach_the_scan(spark, data_dir):
     levels = T.read_table(spark, f"{data_dir}/sf0.001", T.LEVELS)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")  # or the list of filters is cut
     sel = segments.select_levels(levels, ["T_QXVB7W-1"], "2020-10-23 00:00:00", "2020-10-24 00:00:00")
     plan = _plan_text(sel.select("unit_id", "from_time"))
     pushed = plan[plan.index("PushedFilters"):]
     assert "EqualTo(unit_id" in pushed and "GreaterThan(from_time" in pushed, plan
-    assert "ReadSchema: struct<unit_id:string,from_time:timestamp_ntz>" in plan
+    assert "ReadSchema: struct<record_type:string,unit_id:string,from_time:timestamp_ntz>" in plan
 
 
 def test_profile_shuffles_minutes_only_inside_unit_days(spark, data_dir):
