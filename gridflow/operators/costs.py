@@ -7,10 +7,10 @@ as 0 in every sum.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridflow.config import BAND_DEPTH
+from gridflow.config import BAND_DEPTH, BID_SENTINELS
 
 # Energy in MWh above which a half-hour counts as one with shedding.
 LEAST_SHED = 0.001
@@ -52,6 +52,41 @@ def constraint_cost(summary: DataFrame, wind: DataFrame, gas: DataFrame) -> Data
         "total_paid", F.col("wind_paid") + F.col("gas_paid"))
 
 
+def _bids_on_offer():
+    """The energy that a unit could shed at each price: its bands share out the plan
+    of the half-hour, the first one first.  Unpriced bands take their share too."""
+    left, bids = F.greatest("fpn_volume", F.lit(0.0)), []
+    for k in range(1, BAND_DEPTH + 1):
+        price = F.col(f"bid_price_{k}")
+        share = F.least(left, F.greatest(F.coalesce(-F.col(f"bid_width_{k}") / 2, F.lit(0.0)), F.lit(0.0)))
+        bids.append(F.struct(F.when(~price.isin(*BID_SENTINELS), price).alias("price"), share.alias("energy")))
+        left = left - share
+    return F.filter(F.array(*bids), lambda b: b["price"].isNotNull() & (b["energy"] > 0))
+
+
+def merit_order_premium(summary: DataFrame) -> DataFrame:
+    """What shedding cost in each half-hour beyond the cheapest bids of all units.
+
+    Bids are summed by price before a half-hour's are put in order, so that a task
+    holds its distinct prices, not its units."""
+    none = F.lit(None).cast("double")
+    taken = F.struct(none.alias("price"), none.alias("energy"), (-band_volume("bid")).alias("shed"), F.col("bid_income").alias("paid"))
+    offered = F.transform(_bids_on_offer(), lambda b: F.struct(b["price"].alias("price"), b["energy"].alias("energy"), none.alias("shed"), none.alias("paid")))
+    prices = summary.select("ts", F.inline(F.concat(F.array(taken), offered))).groupBy("ts", "price").agg(
+        *[F.sum(c).alias(c) for c in ("energy", "shed", "paid")])
+    half_hour = Window.partitionBy("ts")
+    dearer = half_hour.orderBy(F.desc_nulls_last("price")).rowsBetween(Window.unboundedPreceding, -1)
+    needed = F.greatest(F.col("total") - F.coalesce(F.sum("energy").over(dearer), F.lit(0.0)), F.lit(0.0))
+    return (
+        prices.withColumn("total", F.sum("shed").over(half_hour)).withColumn("used", F.least("energy", needed))
+        .groupBy("ts").agg(
+            F.sum("shed").alias("shed"), F.sum("paid").alias("paid"), F.sum("energy").alias("on_offer"),
+            F.sum(-F.col("price") * F.col("used")).alias("cheapest"))
+        .where(F.col("shed") > LEAST_SHED).withColumn("cheapest_paid", F.when(F.col("on_offer") >= F.col("shed"), F.col("cheapest")))
+        .select("ts", "shed", "paid", "cheapest_paid", (F.col("paid") - F.col("cheapest_paid")).alias("premium"))
+    )
+
+
 def band_bid_delta(ext: DataFrame, summary: DataFrame) -> DataFrame:
     """The export's accepted bid levels against our bid energy summed over bands."""
     levels = ("accepted_bid_level_mw", "accepted_undo_bid_mw")
@@ -133,6 +168,34 @@ FROM h WHERE wind_shed > {LEAST_SHED} GROUP BY ALL
 """
 
 
+def _merit_order_sql() -> str:
+    from gridflow.operators.dispatch import DISPATCH_VOLUMES_SQL
+    from gridflow.operators.ladder import PRICE_LADDER_SQL
+
+    bands = " UNION ALL ".join(
+        f"SELECT unit_id, ts, {k} AS k, bid_price_{k} AS price, greatest(-coalesce(bid_width_{k}, 0) / 2, 0) AS width FROM lad" for k in range(1, BAND_DEPTH + 1))
+    return f"""
+WITH paid AS (SELECT ts, -sum(bid_volume) AS shed, sum(bid_income) AS paid FROM ({BAND_ENERGY_SQL}) GROUP BY ts HAVING shed > {LEAST_SHED}),
+lad AS ({PRICE_LADDER_SQL}),
+bands AS (SELECT *, sum(width) OVER (PARTITION BY unit_id, ts ORDER BY k) AS through FROM ({bands})),
+bids AS (
+  SELECT b.ts, b.unit_id, k, price, least(through, greatest(fpn_volume, 0)) - least(through - width, greatest(fpn_volume, 0)) AS energy
+  FROM bands b JOIN ({DISPATCH_VOLUMES_SQL}) v ON v.unit_id = b.unit_id AND v.ts = b.ts
+), ranked AS (
+  SELECT *, sum(energy) OVER (PARTITION BY ts ORDER BY price DESC, unit_id, k) AS through
+  FROM bids WHERE price NOT IN (-999, -9999) AND energy > 0
+), least_cost AS (
+  SELECT p.ts, sum(-price * greatest(least(energy, shed - through + energy), 0)) AS cost, sum(energy) AS on_offer
+  FROM paid p JOIN ranked r ON r.ts = p.ts GROUP BY p.ts
+)
+SELECT p.ts, shed, paid, CASE WHEN on_offer >= shed THEN cost END AS cheapest_paid, paid - cheapest_paid AS premium
+FROM paid p LEFT JOIN least_cost c ON c.ts = p.ts
+"""
+
+
+MERIT_ORDER_PREMIUM_SQL = _merit_order_sql()
+
+
 def _with_other_sql() -> tuple[str, str]:
     from gridflow.operators.dispatch import DISPATCH_VOLUMES_SQL
     from gridflow.operators.reconcile import BENCHMARK_TO_UTC_SQL

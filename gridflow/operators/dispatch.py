@@ -333,7 +333,7 @@ def band_conservation(profile: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     return p.filter(bad).select("unit_id", "ts", *out)
 
 
-def _dispatch_volumes_sql() -> str:
+def _minute_volumes_sql() -> str:
     from gridflow.operators.acceptances import ACCEPTED_MINUTE_LEVEL_SQL
     from gridflow.operators.ladder import PRICE_LADDER_SQL
     from gridflow.operators.segments import MINUTE_PLAN_SQL
@@ -344,7 +344,7 @@ am AS ({ACCEPTED_MINUTE_LEVEL_SQL}),
 lad AS ({PRICE_LADDER_SQL}),
 keys AS (SELECT unit_id, ts FROM mp UNION SELECT unit_id, ts FROM am),
 f AS (
-  SELECT k.unit_id, k.ts, mp.fpn AS F,
+  SELECT k.unit_id, k.ts, am.acceptance_number, mp.fpn AS F,
          CASE WHEN am.level > mp.mel THEN mp.mel ELSE am.level END AS B,
          lad.bid_price_1 AS bp1
   FROM keys k
@@ -361,22 +361,24 @@ f AS (
          coalesce(B > F, false) OR coalesce(nB > nF, false) AS up,
          coalesce(B < F, false) OR coalesce(nB < nF, false) AS down
   FROM h
-), x AS (
-  SELECT unit_id, time_bucket(INTERVAL 30 MINUTE, ts) AS ts, FV,
-    CASE WHEN up AND BV IS NOT NULL THEN greatest(BV - FV, 0) END AS offer,
-    CASE WHEN bp1 IN (-999, -9999) THEN 0
-         WHEN down AND BV IS NOT NULL THEN least(BV - FV, 0) END AS bid,
-    CASE WHEN BV IS NULL AND FV > 0 THEN FV
-         WHEN BV IS NULL AND (up OR down) THEN NULL
-         WHEN up THEN FV WHEN down THEN BV ELSE FV END AS co
-  FROM v
 )
-SELECT unit_id, ts, coalesce(sum(FV), 0) AS fpn_volume, coalesce(sum(co), 0) AS co_volume,
-       nullif(sum(bid), 0) AS bid_volume, nullif(sum(offer), 0) AS offer_volume
-FROM x GROUP BY unit_id, ts
+SELECT unit_id, ts, nts, acceptance_number, FV,
+  CASE WHEN up AND BV IS NOT NULL THEN greatest(BV - FV, 0) END AS offer,
+  CASE WHEN bp1 IN (-999, -9999) THEN 0
+       WHEN down AND BV IS NOT NULL THEN least(BV - FV, 0) END AS bid,
+  CASE WHEN BV IS NULL AND FV > 0 THEN FV
+       WHEN BV IS NULL AND (up OR down) THEN NULL
+       WHEN up THEN FV WHEN down THEN BV ELSE FV END AS co
+FROM v
 """
 
 
-# Reference SQL (DuckDB) for the half-hourly dispatch volumes, built from the
-# minute plan, accepted minute level and ladder definitions.
-DISPATCH_VOLUMES_SQL = _dispatch_volumes_sql()
+# Reference SQL (DuckDB) for the energy of each minute row and its half-hourly sums,
+# built from the minute plan, accepted minute level and ladder definitions.
+MINUTE_VOLUMES_SQL = _minute_volumes_sql()
+
+DISPATCH_VOLUMES_SQL = f"""
+SELECT unit_id, time_bucket(INTERVAL 30 MINUTE, ts) AS ts, coalesce(sum(FV), 0) AS fpn_volume, coalesce(sum(co), 0) AS co_volume,
+       nullif(sum(bid), 0) AS bid_volume, nullif(sum(offer), 0) AS offer_volume
+FROM ({MINUTE_VOLUMES_SQL}) GROUP BY ALL
+"""

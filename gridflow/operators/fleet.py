@@ -70,6 +70,31 @@ def unit_capacity(volumes: DataFrame) -> DataFrame:
     return volumes.groupBy("unit_id").agg(F.max(F.col("co_volume") * 2).alias("capacity"))
 
 
+def metadata_problems(volumes: DataFrame, units: DataFrame, zones: DataFrame) -> DataFrame:
+    """Units of a profile whose energy the wind reports lose, count twice or leave
+    without farm type or zone: one row per unit and problem, with the bid energy at
+    stake.  Everything but the sum over ``volumes`` is as small as the register."""
+    at_stake = volumes.groupBy("unit_id").agg(F.coalesce(F.sum("bid_volume"), F.lit(0.0)).alias("bid_volume"))
+    register = units.groupBy(F.col("entity_id").alias("unit_id")).agg(
+        F.coalesce(F.max(F.col("fuel") == WIND_FUEL), F.lit(False)).alias("wind"),
+        F.coalesce(F.max(F.lower(F.trim("fuel")) == WIND_FUEL.lower()), F.lit(False)).alias("almost"))
+    known = zones.select(F.col("name").alias("zone")).distinct().withColumn("on_map", F.lit(True))
+    attributes = unit_attributes(units).join(known, "zone", "left").groupBy(F.col("entity_id").alias("unit_id")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count("windfarm_type").alias("types"), F.count("zone").alias("zones"), F.count("on_map").alias("on_map"))
+    of_wind = lambda condition: F.coalesce(F.col("wind"), F.lit(False)) & condition
+    count = lambda c: F.coalesce(F.col(c), F.lit(0))
+    problems = {
+        "no_metadata": F.col("wind").isNull(),
+        "misspelt_wind": ~F.col("wind") & F.col("almost"),
+        "counted_twice": of_wind(count("rows") > 1),
+        "no_farm_type": of_wind(count("types") == 0),
+        "no_zone": of_wind(count("zones") == 0),
+        "unknown_zone": of_wind(count("zones") > count("on_map")),
+    }
+    found = F.array_compact(F.array(*[F.when(condition, F.lit(name)) for name, condition in problems.items()]))
+    return at_stake.join(register, "unit_id", "left").join(attributes, "unit_id", "left").select("unit_id", F.explode(found).alias("problem"), "bid_volume")
+
+
 def load_factor(view: DataFrame, capacity: DataFrame, dims) -> DataFrame:
     """Load factor per group of ``dims``.
 
@@ -114,3 +139,23 @@ SELECT * FROM (
   FROM bm_units WHERE fuel = 'Wind')
 WHERE windfarm_type IS NOT NULL OR zone IS NOT NULL OR connection_type IS NOT NULL
 """
+
+
+def _metadata_problems_sql() -> str:
+    from gridflow.operators.dispatch import DISPATCH_VOLUMES_SQL
+
+    return f"""
+WITH v AS (SELECT unit_id, coalesce(sum(bid_volume), 0) AS bid_volume FROM ({DISPATCH_VOLUMES_SQL}) GROUP BY unit_id),
+a AS ({UNIT_ATTRIBUTES_SQL}),
+wind AS (SELECT * FROM v WHERE unit_id IN (SELECT entity_id FROM bm_units WHERE fuel = 'Wind'))
+SELECT unit_id, 'no_metadata' AS problem, bid_volume FROM v WHERE unit_id NOT IN (SELECT entity_id FROM bm_units)
+UNION ALL SELECT unit_id, 'misspelt_wind', bid_volume FROM v WHERE unit_id NOT IN (SELECT unit_id FROM wind)
+  AND unit_id IN (SELECT entity_id FROM bm_units WHERE lower(trim(fuel)) = 'wind')
+UNION ALL SELECT unit_id, 'counted_twice', bid_volume FROM wind WHERE (SELECT count(*) FROM a WHERE entity_id = unit_id) > 1
+UNION ALL SELECT unit_id, 'no_farm_type', bid_volume FROM wind WHERE unit_id NOT IN (SELECT entity_id FROM a WHERE windfarm_type IS NOT NULL)
+UNION ALL SELECT unit_id, 'no_zone', bid_volume FROM wind WHERE unit_id NOT IN (SELECT entity_id FROM a WHERE zone IS NOT NULL)
+UNION ALL SELECT unit_id, 'unknown_zone', bid_volume FROM wind WHERE unit_id IN (SELECT entity_id FROM a WHERE zone NOT IN (SELECT name FROM wind_zones))
+"""
+
+
+METADATA_PROBLEMS_SQL = _metadata_problems_sql()

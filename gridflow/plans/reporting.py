@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridflow.operators import fleet as fleet_ops
-from gridflow.operators import costs, coverage, generation, reconcile, reports, segments
+from gridflow.operators import costs, coverage, events, generation, reconcile, reports, segments
 from gridflow.operators.partitioning import colocate
 from gridflow.plans import loading
 from gridflow.plans import profile as prof
@@ -249,3 +249,19 @@ def band_bid_delta(spark: SparkSession, root: str) -> DataFrame:
     ext = _ext(spark, root)
     units = ext.select("unit_id").distinct()
     return costs.band_bid_delta(ext, prof.priced_volumes(*[t.join(units, "unit_id", "left_semi") for t in _raw(spark, root)]))
+
+
+def curtailment_events(spark: SparkSession, root: str) -> DataFrame:
+    """Each unbroken spell in which a wind unit was held below its plan."""
+    return events.curtailment_events(prof.minute_volumes(prof.prepare_inputs(*_wind_inputs(spark, root))))
+
+
+def merit_order_premium(spark: SparkSession, root: str) -> DataFrame:
+    """What shedding cost beyond the cheapest bids of the whole market."""
+    return costs.merit_order_premium(prof.priced_volumes(*_raw(spark, root)))
+
+
+def metadata_problems(spark: SparkSession, root: str) -> DataFrame:
+    """Units whose energy the wind reports lose or count twice, and why."""
+    return fleet_ops.metadata_problems(
+        prof.dispatch_volumes(*_raw(spark, root)), T.read_table(spark, root, T.UNITS), T.read_table(spark, root, T.ZONES))
