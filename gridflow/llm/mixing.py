@@ -9,9 +9,12 @@ keeps the target proportions throughout; it is cut where the budget is spent.
 
 No source ever meets in one task.  Documents fall into ranges of their shuffled
 place; ranges are summed first, and a document adds what its range has sent to
-the total of the ranges before.  The cut then comes down to one place for each
-source and round, up to which its documents are taken, so the documents
-themselves are never sorted or shuffled.
+the total of the ranges before.  Targets add up to the budget, so it is spent when
+every source is at time 1, and the stream is cut there.  A document across the cut
+goes in if more than half of it lies before, so that no source takes what another,
+with too large a document, leaves over.  The cut comes down to one place for each
+source and round, up to which its documents are taken, so the documents themselves
+are never sorted or shuffled.
 
 Defined results: a null text has size 0; the null source is a source of its own,
 last in order; equal rows are taken equally often; an empty table gives an empty
@@ -74,7 +77,8 @@ def source_targets(sized: DataFrame, weights: Sequence[float] = WEIGHTS, budget:
 
 
 def _queue(sized: DataFrame, targets: DataFrame, most: int, ranges: int) -> DataFrame:
-    """A row for each document and round, with its virtual finish time."""
+    """A row for each document and round, with its virtual finish time and the time
+    at which half of it is sent."""
     placed = sized.withColumn("range", F.floor(F.col("place") * ranges))
     earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -84,15 +88,13 @@ def _queue(sized: DataFrame, targets: DataFrame, most: int, ranges: int) -> Data
     )
     # ordered by place, equal places together; the tasks hold ranges, not sources
     through = F.sum("size").over(Window.partitionBy("range", "source").orderBy("place"))
+    together = F.sum("size").over(Window.partitionBy("range", "source", "place"))
+    sent = F.col("round") * F.col("source_size") + F.col("offset") + F.col("through")
     return (
-        placed.repartition("range").withColumn("through", through)
+        placed.repartition("range").withColumns({"through": through, "together": together})
         .join(offsets, (F.col("range") == F.col("at")) & F.col("source").eqNullSafe(F.col("of")))
         .withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(most - 1))))
-        .withColumn("finish", (F.col("round") * F.col("source_size") + F.col("offset") + F.col("through")) / F.nullif(F.col("target"), F.lit(0.0)))
-        # every source has sent its target at time 1; the rest of the budget, less
-        # than a document of each, is spent soon after
-        .where("finish <= 2")
-        .select("source", "round", "place", "size", "finish")
+        .select("source", "round", "place", (sent / F.col("target")).alias("finish"), ((sent - F.col("together") / 2) / F.col("target")).alias("half_sent"))
     )
 
 
@@ -101,22 +103,10 @@ def plan_mix(sized: DataFrame, weights: Sequence[float] = WEIGHTS, budget: float
     ``up_to``, the place in each round up to which its documents are taken.
     ``sized`` has a row for each document: source, size, place."""
     ensure_checkpoint_dir(sized.sparkSession)
+    sized = sized.select("source", "size", "place")
     targets = source_targets(sized, weights, budget, most).checkpoint()
     ranges = max(LEAST_RANGES, sized.count() // RANGE_ROWS)
-    queue = _queue(sized, targets, most, ranges).withColumn("slot", F.floor(F.col("finish") * ranges)).checkpoint()
-
-    # the cut: the slot in which the budget runs out, then the time within it
-    spend = targets.agg(F.sum("target")).first()[0] or 0.0
-    so_far = F.sum("words").over(Window.orderBy("slot"))
-    over = queue.groupBy("slot").agg(F.sum("size").alias("words")).withColumn("total", so_far).where(F.col("total") > spend).orderBy("slot").first()
-    taken = queue
-    if over:
-        in_slot = F.sum("size").over(Window.orderBy("finish"))
-        last = (
-            queue.where(F.col("slot") == over["slot"]).withColumn("total", in_slot + over["total"] - over["words"])
-            .where(F.col("total") <= spend).agg(F.max("finish")).first()[0]
-        )
-        taken = queue.where((F.col("slot") < over["slot"]) | (F.col("finish") <= F.lit(last if last is not None else -1.0)))
+    taken = _queue(sized, targets, most, ranges).where("finish <= 1 OR half_sent < 1")
     ends = taken.groupBy("source", "round").agg(F.max("place").alias("end")).groupBy("source").agg(F.collect_list("end").alias("up_to"))
     return (
         targets.join(ends.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")), "left").drop("of")

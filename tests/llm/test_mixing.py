@@ -39,6 +39,27 @@ def test_sources_near_their_targets(spark, documents):
     assert got.sort_values(order)[order].reset_index(drop=True).equals(again.sort_values(order)[order].reset_index(drop=True))
 
 
+def test_a_large_document_leaves_its_words_to_nobody(spark, documents):
+    rows = [(0, "w " * 1000, None, "a"), *((i, "w", None, "b") for i in range(1, 1001))]
+    got = mixing.mixture(spark, documents(rows)).toPandas().groupby("source")
+    assert got.taken.sum().to_dict() == {"a": 1000, "b": round(2000 * 2 / 7)}
+
+
+def test_every_document_against_a_queue_in_python(spark):
+    sizes = [("a", 1 + i % 7 * 30) for i in range(50)] + [("b", 1 + i % 90) for i in range(400)] + [(None, 900), (None, 40), (None, 2000)]
+    rows = [(s, n, (i * 0.6180339887) % 1, 1) for i, (s, n) in enumerate(sizes)]
+    sized = spark.createDataFrame(rows, "source string, size long, place double, of int")
+    got = {r.place: r.times for r in mixing.take(sized, mixing.plan_mix(sized)).collect()}
+    targets = shared({s: sum(n for o, n in sizes if o == s) for s in ("a", "b", None)})
+    for source, target in targets.items():
+        sent, times = 0, dict.fromkeys([r[2] for r in rows if r[0] == source], 0)
+        for _, size, place, _ in sorted((r for r in rows if r[0] == source), key=lambda r: r[2]) * 3:
+            if sent + size / 2 < target or sent + size <= target:
+                times[place] += 1
+            sent += size
+        assert {p: got[p] for p in times} == times, source
+
+
 def test_empty_and_wordless(spark, documents, tmp_path):
     assert mixing.mixture(spark, documents([(1, None), (2, " ")])).toPandas().taken.tolist() == [0, 0]
     empty = spark.createDataFrame([], "source string, size long, place double")
