@@ -67,6 +67,17 @@ def _shared_windows(docs: DataFrame, least_words: int) -> DataFrame:
     )
 
 
+def _proven(shared: DataFrame, texts: DataFrame) -> DataFrame:
+    """``shared`` without the passages whose hash stands for different ``texts``
+    (hash, text)."""
+    # each text is sent once for a hash, and only hashes are counted
+    differ = texts.distinct().groupBy("hash").count().where("count > 1").select("hash").checkpoint()
+    if differ.isEmpty():
+        return shared
+    each = shared.select("at", F.explode("shared").alias("w"))
+    return each.join(differ, F.col("w.hash") == F.col("hash"), "left_anti").groupBy("at").agg(F.collect_list("w").alias("shared"))
+
+
 def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without the passages that an earlier one has, and
     ``removed_lines``, the numbers (from 0) of the lines taken out of each."""
@@ -79,7 +90,7 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, key:
     lines = F.split(F.col("text"), "\n")
     texts = docs.select(at.alias("at"), F.col(text).alias("text")).join(shared, "at").select(F.explode(
         F.transform("shared", lambda w: F.struct(w["hash"].alias("hash"), F.array_join(F.slice(lines, w["pos"] + 1, w["span"]), "\n").alias("text")))).alias("w")).select("w.*")
-    differ = [r[0] for r in texts.groupBy("hash").agg(F.min("text").alias("a"), F.max("text").alias("b")).where("a <> b").select("hash").limit(1000).collect()]
+    shared = _proven(shared, texts)
 
     names = docs.columns
 
@@ -92,7 +103,7 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, key:
                     own = t.split("\n")
                     inside = np.zeros(len(own), bool)
                     for w in windows:
-                        if not w["first"] and w["hash"] not in differ:
+                        if not w["first"]:
                             inside[w["pos"]:w["pos"] + w["span"]] = True
                     removed = np.flatnonzero(inside).tolist()
                     if removed:
