@@ -15,8 +15,6 @@ has the name of an output column is replaced.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -67,15 +65,31 @@ def _shared_windows(docs: DataFrame, least_words: int) -> DataFrame:
     )
 
 
-def _proven(shared: DataFrame, texts: DataFrame) -> DataFrame:
-    """``shared`` without the passages whose hash stands for different ``texts``
-    (hash, text)."""
+def _proven(shared: DataFrame, passages: DataFrame) -> DataFrame:
+    """``repeats``, the place and length of the passages to remove from each document
+    (``at``): those of ``shared`` that another has first, but for hashes that stand for
+    different ``passages`` (hash, text)."""
     # each text is sent once for a hash, and only hashes are counted
-    differ = texts.distinct().groupBy("hash").count().where("count > 1").select("hash").checkpoint()
-    if differ.isEmpty():
-        return shared
-    each = shared.select("at", F.explode("shared").alias("w"))
-    return each.join(differ, F.col("w.hash") == F.col("hash"), "left_anti").groupBy("at").agg(F.collect_list("w").alias("shared"))
+    differ = passages.distinct().groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    later = shared.select("at", F.inline("shared")).where("NOT first")
+    return later.join(differ, "hash", "left_anti").groupBy("at").agg(F.collect_list(F.struct("pos", "span")).alias("repeats"))
+
+
+def _remove(texts: pd.Series, repeats: pd.Series) -> pd.DataFrame:
+    """Texts without the lines of their repeated passages, and those lines' numbers."""
+    kept, gone = [], []
+    for text, passages in zip(texts, repeats):
+        removed: list[int] = []
+        if text is not None and passages is not None:
+            lines = text.split("\n")
+            inside = np.zeros(len(lines), bool)
+            for p in passages:
+                inside[p["pos"]:p["pos"] + p["span"]] = True
+            removed = np.flatnonzero(inside).tolist()
+            text = "\n".join(line for line, out in zip(lines, inside) if not out)
+        kept.append(text)
+        gone.append(removed)
+    return pd.DataFrame({"text": kept, "removed_lines": gone})
 
 
 def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -86,35 +100,17 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, key:
     at = F.xxhash64(F.col(key), F.col(text))
     shared = _shared_windows(docs.select(F.col(key).alias("key"), at.alias("at"), F.col(text).alias("text")), least_words).checkpoint()
 
-    # the texts behind equal hashes, held against each other
-    lines = F.split(F.col("text"), "\n")
-    texts = docs.select(at.alias("at"), F.col(text).alias("text")).join(shared, "at").select(F.explode(
+    # Texts are shuffled once: the comparison of passages and their removal read the
+    # same columns in the same order, so that Spark reuses the exchange.
+    texts = docs.select(at.alias("at"), F.col(text).alias("text")).groupBy("at").agg(F.first("text").alias("text"))
+    lines = F.split("text", "\n")
+    passages = texts.join(shared, "at").select(F.explode(
         F.transform("shared", lambda w: F.struct(w["hash"].alias("hash"), F.array_join(F.slice(lines, w["pos"] + 1, w["span"]), "\n").alias("text")))).alias("w")).select("w.*")
-    shared = _proven(shared, texts)
-
-    names = docs.columns
-
-    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            kept, gone = [], []
-            for t, windows in zip(frame[text], frame["shared"]):
-                removed: list[int] = []
-                if t is not None and windows is not None:
-                    own = t.split("\n")
-                    inside = np.zeros(len(own), bool)
-                    for w in windows:
-                        if not w["first"]:
-                            inside[w["pos"]:w["pos"] + w["span"]] = True
-                    removed = np.flatnonzero(inside).tolist()
-                    if removed:
-                        out = set(removed)
-                        t = "\n".join(line for i, line in enumerate(own) if i not in out)
-                kept.append(t)
-                gone.append(removed)
-            yield frame[names].assign(**{text: kept}, removed_lines=gone)
-
-    joined = docs.withColumn("at_", at).join(shared.withColumnRenamed("at", "at_"), "at_", "left").drop("at_")
-    return joined.mapInPandas(run, ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema), "removed_lines array<int>"]))
+    # the other columns join before Python runs, as its output would be shuffled again
+    rest = docs.select(at.alias("of"), F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text]).alias("rest"))
+    remove = F.pandas_udf(_remove, "text string, removed_lines array<int>")
+    edited = texts.join(_proven(shared, passages), "at", "left").join(rest, F.col("at") == F.col("of")).select("rest", remove("text", "repeats").alias("edited"))
+    return edited.select(*[F.col("edited.text").alias(c) if c == text else F.col("rest")[c].alias(c) for c in docs.columns], "edited.removed_lines")
 
 
 def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -46,10 +46,8 @@ def test_only_whole_passages_of_one_other_document_count(spark, documents):
     assert got == {1: [], 2: [], 3: [], 4: [1, 2, 3, 4], 5: [], 6: [1, 2]}
 
 
-def test_passages_with_one_hash_but_different_texts_stay(spark, tmp_path):
+def test_passages_with_one_hash_but_different_texts_stay(spark):
     hashes = range(1500)
-    shared = spark.createDataFrame([(at, [(0, 1, h, False) for h in hashes]) for at in (1, 2)], "at long, shared array<struct<pos int, span int, hash long, first boolean>>")
-    texts = spark.createDataFrame([(h, f"{h} {n * (h != 7)}") for h in hashes for n in (0, 1)], "hash long, text string")
-    line_dedup.ensure_checkpoint_dir(spark)
-    assert {r.at: [w.hash for w in r.shared] for r in line_dedup._proven(shared, texts).collect()} == {1: [7], 2: [7]}
-    assert line_dedup._proven(shared, texts.where("hash = 7")) is shared
+    shared = spark.createDataFrame([(at, [(h, 1, h, at == 1) for h in hashes]) for at in (1, 2)], "at long, shared array<struct<pos int, span int, hash long, first boolean>>")
+    passages = spark.createDataFrame([(h, f"{h} {n * (h != 7)}") for h in hashes for n in (0, 1)], "hash long, text string")
+    assert [(r.at, [tuple(w) for w in r.repeats]) for r in line_dedup._proven(shared, passages).collect()] == [(2, [(7, 1)])]
