@@ -74,7 +74,7 @@ def load(spark: SparkSession, payloads: DataFrame, store: str, tables=tuple(SOUR
 
 def stored(spark: SparkSession, store: str, name: str) -> DataFrame:
     """One table of the store with the payload each row came from."""
-    return T.read_table(spark, store, name).drop("day").withColumn("payload_id", F.shiftright("ingest_seq", 20))
+    return T.read_table(spark, store, name).drop("day").withColumn("payload_id", feeds.payload_of())
 
 
 def drop_repeated_pairs(spark: SparkSession, store: str) -> None:

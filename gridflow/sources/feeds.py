@@ -12,6 +12,7 @@ aside and their periods fetched again.
 
 from __future__ import annotations
 
+from decimal import Decimal
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -277,22 +278,30 @@ def unique_fuel_mix(typed: DataFrame) -> DataFrame:
     return out.select("payload_id", "ts", "settlement_period", *FUEL_MEASURES, "item_pos")
 
 
+# Sequence numbers kept for the items of one payload.
+ITEM_PLACES = 2 ** 20
+
+
+def payload_of(seq: str = "ingest_seq") -> Column:
+    """The payload id in a sequence of :func:`stamp_ingest`."""
+    return F.floor(F.col(seq) / F.lit(Decimal(ITEM_PLACES))).cast("bigint")
+
+
 def stamp_ingest(df: DataFrame, batch_id: int, ingested_at, order_cols=("payload_id", "item_pos")) -> DataFrame:
     """Add ``ingested_at`` and a deterministic ``ingest_seq``.
 
-    The sequence is ``payload_id * 2^20 + item position``: payload ids are
-    unique per request and load round (see ``fetch.request_id``), so a
-    retried task produces the same numbers, later rounds sort after earlier
-    ones, and no global sort is needed.  ``batch_id`` is kept for callers
-    whose payload ids repeat across loads: it is added above the payload
-    bits.
+    The sequence is ``payload_id * 2^20 + item position``, a decimal that has
+    room for every payload id: a retried task produces the same numbers, later
+    payloads sort after earlier ones, and no global sort is needed.
+    ``batch_id`` is for callers whose payload ids repeat across loads: it is
+    added above the payload bits.
     """
     pid, pos = order_cols
     seq = (
-        F.lit(int(batch_id)).cast("bigint") * F.lit(2 ** 56)
-        + F.col(pid).cast("bigint") * F.lit(2 ** 20)
-        + F.col(pos).cast("bigint")
-    )
+        F.lit(Decimal(int(batch_id) * 2 ** 84))
+        + F.col(pid).cast("decimal(19,0)") * F.lit(Decimal(ITEM_PLACES))
+        + F.col(pos)
+    ).cast("decimal(38,0)")
     return df.withColumn("ingest_seq", seq).withColumn(
         "ingested_at", F.lit(str(ingested_at)).cast("timestamp_ntz")
     )

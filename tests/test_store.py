@@ -64,6 +64,24 @@ def test_profile_of_a_store_does_not_depend_on_its_batches(spark, data_dir, tmp_
     assert_same(whole, direct, ["unit_id", "ts"], tol=1e-9)
 
 
+# Added to payload ids: with it they take all bits of a bigint.
+FAR = 2**62
+
+
+@pytest.fixture(scope="module")
+def far_ids(spark, data_dir, tmp_path_factory):
+    """The small payload table twice: as it is, and with ids near the largest."""
+    near = f"{data_dir}/sf0.001"
+    far = str(tmp_path_factory.mktemp("far"))
+    T.read_table(spark, near, T.PAYLOADS).withColumn("payload_id", F.col("payload_id") + FAR).write.parquet(T.table_path(far, T.PAYLOADS))
+    return near, far
+
+
+def test_incremental_load_takes_any_payload_id(spark, far_ids):
+    near, far = (sorted(map(str, backfill.incremental_load(spark, root).collect())) for root in far_ids)
+    assert near and near == far
+
+
 def test_requests_cover_each_missing_period_once(spark):
     rows = [("BOD", "2021-03-28", p) for p in (1, 2)] + [("FUELINST", "2021-03-27", p) for p in (40, 47, 48)]
     rows += [("FUELINST", "2021-03-28", p) for p in [*range(1, 47)]] + [("FUELINST", "2021-03-29", 1)]
