@@ -82,6 +82,12 @@ def test_incremental_load_takes_any_payload_id(spark, far_ids):
     assert near and near == far
 
 
+def test_profile_from_feeds_takes_any_payload_id(spark, far_ids):
+    near, far = (store.profile_from_feeds(spark, root).toPandas() for root in far_ids)
+    assert len(near)
+    assert_same(far, near, ["unit_id", "ts"], tol=1e-9)
+
+
 def test_requests_cover_each_missing_period_once(spark):
     rows = [("BOD", "2021-03-28", p) for p in (1, 2)] + [("FUELINST", "2021-03-27", p) for p in (40, 47, 48)]
     rows += [("FUELINST", "2021-03-28", p) for p in [*range(1, 47)]] + [("FUELINST", "2021-03-29", 1)]
