@@ -88,6 +88,13 @@ def test_profile_from_feeds_takes_any_payload_id(spark, far_ids):
     assert_same(far, near, ["unit_id", "ts"], tol=1e-9)
 
 
+@pytest.mark.parametrize("job", ["ingest_acceptance_feed"])
+def test_ingest_takes_any_payload_id(spark, far_ids, job):
+    near, far = (getattr(store, job)(spark, root) for root in far_ids)
+    near = near.withColumn("payload_id", F.col("payload_id") + FAR)
+    assert near.count() and near.exceptAll(far).union(far.exceptAll(near)).isEmpty()
+
+
 def test_requests_cover_each_missing_period_once(spark):
     rows = [("BOD", "2021-03-28", p) for p in (1, 2)] + [("FUELINST", "2021-03-27", p) for p in (40, 47, 48)]
     rows += [("FUELINST", "2021-03-28", p) for p in [*range(1, 47)]] + [("FUELINST", "2021-03-29", 1)]
