@@ -88,7 +88,7 @@ def test_profile_from_feeds_takes_any_payload_id(spark, far_ids):
     assert_same(far, near, ["unit_id", "ts"], tol=1e-9)
 
 
-@pytest.mark.parametrize("job", ["ingest_acceptance_feed", "ingest_fuel_feed", "ingest_ladder_feed"])
+@pytest.mark.parametrize("job", ["ingest_acceptance_feed", "ingest_fuel_feed", "ingest_ladder_feed", "ingest_physical_feed"])
 def test_ingest_takes_any_payload_id(spark, far_ids, job):
     near, far = (getattr(store, job)(spark, root) for root in far_ids)
     near = near.withColumn("payload_id", F.col("payload_id") + FAR)
