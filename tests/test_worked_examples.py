@@ -11,6 +11,7 @@ from datetime import datetime
 
 import pytest
 
+from gridflow.operators.ladder import band_columns
 from gridflow.plans import profile as prof
 
 T0 = datetime(2024, 1, 1, 0, 0)
@@ -172,3 +173,11 @@ def test_gap_is_bridged_unless_limited(spark):
     assert bridged[T30] == pytest.approx(250.0)
     assert limited[T30] == pytest.approx(0.0)
     assert bridged[t3] == pytest.approx(50.0) and limited[t3] == pytest.approx(50.0)
+
+
+def test_minute_rows_do_not_carry_the_ladder(spark):
+    """Prices and widths join the half-hourly sums, which are far fewer rows."""
+    inputs = prof.prepare_inputs(levels(spark), acceptances(spark, [(1, T0, 120.0, T30, 120.0)]), pairs(spark))
+    ladder = set(band_columns())
+    assert not ladder & set(prof.minute_volumes(inputs).columns)
+    assert ladder <= set(prof.dispatch_summary(inputs).columns)
