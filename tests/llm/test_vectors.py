@@ -47,6 +47,19 @@ def test_nearest(spark):
     assert neighbours.nearest(table(spark, x[:0]), F.col("vec_id") == 0).count() == 0
 
 
+def test_a_comparison_holds_one_shard_and_one_block_of_queries(spark, monkeypatch):
+    rows = table(spark, made_up()).where("vec_id < 700").selectExpr("vec_id AS id", "embedding AS vector")
+    whole = neighbours.nearest(table(spark, made_up()), F.col("vec_id") % 2 == 0).toPandas()
+    monkeypatch.setattr(neighbours, "SHARD_ROWS", 100)
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 50)
+    index, asked = neighbours._groups(rows, rows.where("id % 2 = 0"))
+    for side, copies, most in ((index, 7, 200), (asked, 7, 100)):
+        assert side.groupBy("id").count().where(f"count != {copies}").isEmpty()
+        assert side.groupBy("shard", "block").count().agg(F.max("count")).first()[0] <= most
+    parts = neighbours.nearest(table(spark, made_up()), F.col("vec_id") % 2 == 0).toPandas()
+    assert len(parts) == len(whole) == 1750 and len(parts.merge(whole, on=["query_id", "vec_id"])) > 0.95 * 1750
+
+
 def groups_match(spark, x):
     got = similar_vectors.linked_vectors(table(spark, x)).toPandas().set_index("vec_id").sort_index()
     linked = cosines(x) >= 0.9
