@@ -101,7 +101,8 @@ def parse_payloads(payloads: DataFrame, fields) -> DataFrame:
     included) or ``no_items`` (no item element, or another root).
     """
     strict = XML_OPTIONS | {"rowValidationXSDPath": _ship_root_schema(payloads.sparkSession)}
-    p = payloads.withColumn("_doc", F.from_xml(F.col("body"), document_schema(fields), strict))
+    # Conditions on a plain column would each parse the body again; a generated row is parsed once.
+    p = payloads.withColumn("_doc", F.explode(F.array(F.from_xml("body", document_schema(fields), strict))))
     items = F.col("_doc.responseBody.responseList.item")
     blank = F.col("body").isNull() | ~F.col("body").rlike(r"\S")
     bad = F.col("_doc").isNull() | F.col(f"_doc.{CORRUPT}").isNotNull()

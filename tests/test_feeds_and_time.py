@@ -69,6 +69,14 @@ def test_quarantine_reasons(spark):
     assert q == {3: "malformed", 4: "no_body", 5: "no_items", 7: "no_body"}
 
 
+def test_each_body_is_parsed_once(spark, tmp_path):
+    payloads(spark).write.parquet(str(tmp_path / "payloads"))
+    stored = spark.read.parquet(str(tmp_path / "payloads"))
+    for feed, fields in feeds.FIELDS.items():
+        plan = feeds.feed_items(stored, feed)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count(f"StructField({fields[-1]},") == 1, plan
+
+
 def test_clock_change_days(spark):
     days = spark.createDataFrame(
         [(date(2020, 10, 25),), (date(2021, 3, 28),), (date(2021, 1, 5),)], "settlement_date date"
