@@ -181,3 +181,11 @@ def test_minute_rows_do_not_carry_the_ladder(spark):
     ladder = set(band_columns())
     assert not ladder & set(prof.minute_volumes(inputs).columns)
     assert ladder <= set(prof.dispatch_summary(inputs).columns)
+
+
+def test_volumes_read_the_ladder_once(spark):
+    """Only band energies need the ladder of the next day's first row."""
+    tables = levels(spark), acceptances(spark, [(1, T0, 120.0, T30, 120.0)]), pairs(spark)
+    plan = prof.dispatch_volumes(*tables)._jdf.queryExecution().optimizedPlan().toString()
+    reads = [line for line in plan.splitlines() if "LogicalRDD" in line and "pair_number" in line]
+    assert len(reads) == 1, plan
