@@ -189,3 +189,9 @@ def test_volumes_read_the_ladder_once(spark):
     plan = prof.dispatch_volumes(*tables)._jdf.queryExecution().optimizedPlan().toString()
     reads = [line for line in plan.splitlines() if "LogicalRDD" in line and "pair_number" in line]
     assert len(reads) == 1, plan
+
+
+def test_minutes_stay_within_their_unit_day(spark):
+    """A half-hour is summed without a table row for each of its minutes."""
+    p = prof.balancing_profile(levels(spark), acceptances(spark, [(1, T0, 120.0, T30, 120.0)]), pairs(spark))
+    assert "sequence(i_lo" not in p._jdf.queryExecution().optimizedPlan().toString()
